@@ -299,3 +299,48 @@ def full_imputation(df: DataFrame, knn: bool = True, flags_first: bool = False,
     record("7 global medians", out, remaining)
     log_df = spark.createDataFrame(log, "step string, column_name string, filled long, remaining long")
     return out, log_df
+
+
+def iterative_fill(df: DataFrame, columns: list[str], rounds: int = 10, n_trees: int = 50, seed: int = 42,
+                   tol: float = 1e-3, key: list[str] | None = None) -> DataFrame:
+    """Chained-equation imputation: each incomplete column predicted from the others by a forest.
+
+    Starts from column means; every round refits a ``n_trees`` regression
+    forest per incomplete column on the rows where it was observed and
+    replaces only its originally-missing cells.  Stops early when the
+    largest change is below ``tol`` of the column's observed range.  Forest
+    predictions average observed values, so fills stay in the observed range.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    from ..functions.frames import cut_lineage
+
+    key = key or KEY
+    stats = df.agg(*[F.avg(c).alias(f"mu_{c}") for c in columns], *[F.min(c).alias(f"lo_{c}") for c in columns],
+                   *[F.max(c).alias(f"hi_{c}") for c in columns], *[F.count(c).alias(f"n_{c}") for c in columns]).first()
+    todo = [c for c in columns if stats[f"n_{c}"] and stats[f"n_{c}"] < df.count()]
+    cur = df.select(*key, *[F.col(c).cast("double").alias(c) for c in columns])
+    cur = cur.withColumns({f"__m_{c}": F.col(c).isNull() for c in columns})
+    cur = cur.withColumns({c: F.coalesce(F.col(c), F.lit(stats[f"mu_{c}"])) for c in columns if stats[f"n_{c}"]})
+    cur = cut_lineage(cur)
+    for r in range(rounds):
+        biggest = 0.0
+        for c in todo:
+            others = [o for o in columns if o != c and stats[f"n_{o}"]]
+            if not others:
+                continue
+            x = VectorAssembler(inputCols=others, outputCol="__fv").transform(cur)
+            model = RandomForestRegressor(numTrees=n_trees, featuresCol="__fv", labelCol=c, seed=seed + r,
+                                          predictionCol="__pred").fit(x.filter(~F.col(f"__m_{c}")))
+            pred = model.transform(x.filter(F.col(f"__m_{c}"))).select(*key, "__pred")
+            nxt = cur.join(pred, key, "left")
+            change = nxt.agg(F.max(F.abs(F.col("__pred") - F.col(c)))).first()[0] or 0.0
+            span = (stats[f"hi_{c}"] - stats[f"lo_{c}"]) or 1.0
+            biggest = max(biggest, change / span)
+            cur = cut_lineage(nxt.withColumn(c, F.when(F.col(f"__m_{c}"), F.col("__pred")).otherwise(F.col(c)))
+                              .drop("__pred"))
+        if biggest < tol:
+            break
+    out = df.drop(*columns).join(cur.select(*key, *columns), key)
+    return out.select(*df.columns)

@@ -195,3 +195,29 @@ FROM (SELECT column_name,
              WHEN lower(column_name) IN ('household_id', 'household_id_w1', 'upload_ts', 'interview_ts', 'ea_id') THEN 'identifier'
              ELSE 'ok' END AS reason
       FROM (SELECT unnest(list(column_name)) AS column_name FROM (DESCRIBE hh_consumption)) d) t"""
+
+_KEY = {"hh_roster": "trim(household_id) || '|' || CAST(wave AS VARCHAR) || '|' || individual_id",
+        "hh_labour": "trim(household_id) || '|' || CAST(wave AS VARCHAR) || '|' || individual_id",
+        "hh_shocks": "trim(household_id) || '|' || CAST(wave AS VARCHAR) || '|' || coalesce(CAST(hh_s8q00 AS VARCHAR), upper(trim(shock_type)))"}
+_SECTIONS = ["hh_consumption", "hh_roster", "hh_labour", "hh_enterprise", "hh_housing", "hh_shocks"]
+
+
+def _rules(t: str) -> list[tuple[str, str]]:
+    r = [("blank_id", "coalesce(trim(household_id), '') = ''"), ("bad_wave", "NOT coalesce(wave IN (1, 2, 3, 4, 5), false)")]
+    if t == "hh_enterprise":
+        r.append(("enterprise_wave", "wave IN (4, 5)"))
+    if t == "hh_consumption":
+        r += [("bad_target", "cons_quint IS NOT NULL AND (cons_quint < 1 OR cons_quint > 5)"),
+              ("bad_size", "hh_size IS NOT NULL AND hh_size < 1")]
+    if t == "hh_housing":
+        r.append(("bad_rooms", "(hh_s9q02_a IS NOT NULL AND (hh_s9q02_a < 1 OR hh_s9q02_a > 30)) OR "
+                               "(s8q02a IS NOT NULL AND (s8q02a < 1 OR s8q02a > 30))"))
+    if t != "hh_consumption":
+        r.append(("orphan", "NOT EXISTS (SELECT 1 FROM hh_consumption c WHERE trim(c.household_id) = trim(x.household_id) "
+                            "AND c.wave = x.wave)"))
+    return r
+
+
+VALIDATE_SECTIONS_SQL = "SELECT section, row_key, rule, count(*) AS n_rows FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS section, {_KEY.get(t, chr(32) + 'trim(household_id) || ' + chr(39) + '|' + chr(39) + ' || CAST(wave AS VARCHAR)')} AS row_key, '{rule}' AS rule FROM {t} x WHERE {cond}"
+    for t in _SECTIONS for rule, cond in _rules(t)) + ") GROUP BY section, row_key, rule"
