@@ -9,3 +9,15 @@ aggregates and windows, so Catalyst and adaptive execution plan the work.
 """
 
 __all__ = ["session"]
+
+
+def _pickle_by_value() -> None:
+    """Serialise this package's functions by value, so Python workers need no installed copy."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

@@ -1,13 +1,14 @@
 """Exact nearest-neighbour search as Spark joins, without comparing all pairs.
 
-Every vector is described by its distances to a few pivot points.  Points
-are bucketed into cells of width ``w`` on those pivot distances; a query is
-compared only with points in its own and the adjacent cells.  By the
-triangle inequality a point outside those cells is farther than ``w`` from
-the query, so once a query has ``k`` candidates within ``w`` its k nearest
-are final.  Unresolved queries are retried with a doubled width, until the
-width spans every pivot distance (then all points are candidates).  Work per
-query tracks the local density instead of the table size.
+Every vector is described by a few projections: its coordinates on the
+axes along which its group spreads most.  Points are bucketed into cells of
+width ``w`` on those projections; a query is compared only with points in
+its own and the adjacent cells.  A projection never exceeds the distance
+(|x_j − y_j| ≤ ‖x − y‖), so a point outside those cells is farther than ``w``
+from the query, and once a query has ``k`` candidates within ``w`` its k
+nearest are final.  Unresolved queries are retried with a doubled width,
+until the width spans the whole group (then all points are candidates).
+Work per query tracks the local density instead of the table size.
 
 Identical point vectors are first reduced to the ``k`` smallest keys each
 (salted two-stage, so a hot duplicate does not land in one task).
@@ -32,30 +33,10 @@ def _dist(a: Column, b: Column) -> Column:
     return F.sqrt(_sqdist(a, b))
 
 
-def _cells(c: Column, w: float) -> Column:
-    return F.transform(c, lambda x: F.floor(x / F.lit(w)).cast("long"))
-
-
 def _combo_array(pairs) -> Column:
     return F.array(*[F.struct(F.lit(a).alias("q"), F.lit(b).alias("d")) for a, b in pairs])
 
 
-def _pivot_dists(v: Column, pivots: list[list[float]]) -> Column:
-    return F.array(*[_dist(v, F.array(*[F.lit(float(x)) for x in p])) for p in pivots])
-
-
-def _pivots(points: DataFrame, vec: str, dim: int, n_pivots: int) -> list[list[float]]:
-    """Origin plus far points along the first axes, scaled to the data (data-derived, deterministic)."""
-    amax = points.select(F.explode(vec).alias("x")).agg(F.max(F.abs("x")).alias("m")).first()["m"] or 1.0
-    far = 4.0 * amax + 1.0
-    piv = [[0.0] * dim]
-    for j in range(min(n_pivots - 1, dim)):
-        p = [0.0] * dim
-        p[j] = far
-        piv.append(p)
-    return piv
-
-
 def dedupe_vectors(points: DataFrame, vec: str, pkey: list[str], by: list[str], k: int,
                    salts: int = 64) -> DataFrame:
     """Keep the k smallest keys of every identical vector (within ``by``), in two salted stages."""
@@ -67,6 +48,29 @@ def dedupe_vectors(points: DataFrame, vec: str, pkey: list[str], by: list[str],
     return s1.withColumn("__r", F.row_number().over(w2)).filter(F.col("__r") <= k).drop("__salt", "__r")
 
 
+def group_axes(points: DataFrame, vec: str, by: list[str], n_axes: int = 3) -> DataFrame:
+    """Per ``by`` group: the indices of the ``n_axes`` coordinates with the largest variance.
+
+    A coordinate is a 1-Lipschitz projection (|x_j − y_j| ≤ ‖x − y‖), so a
+    grid on the most spread-out coordinates prunes exactly.  One grouped
+    aggregate over (group, coordinate); the result has one row per group.
+    """
+    long = points.select(*by, F.posexplode(vec).alias("__j", "__x"))
+    var = long.groupBy(*by, "__j").agg(F.var_pop("__x").alias("__var"))
+    top = var.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct((-F.col("__var")).alias("nv"), "__j"))).alias("__s"))
+    return top.select(*by, F.slice(F.transform("__s", lambda t: t["__j"]), 1, n_axes).alias("__axes"))
+
+
+def _project(v: Column, n: int) -> Column:
+    """Coordinates of ``v`` at the group's axis indices, padded with constant 0 projections."""
+    padded = F.concat(F.col("__axes"), F.array_repeat(F.lit(-1), n))
+    return F.slice(F.transform(padded, lambda j: F.when(j >= 0, F.element_at(v, j + 1)).otherwise(F.lit(0.0))), 1, n)
+
+
+def _with_group(df: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+    return df.join(F.broadcast(groups), by) if by else df.crossJoin(F.broadcast(groups))
+
+
 def knn_join(queries: DataFrame, points: DataFrame, k: int, qkey: list[str], pkey: list[str],
              vec: str = "v", by: list[str] | None = None, payload: list[str] | None = None,
              n_pivots: int = 3, exclude_self: bool = False, dedupe: bool = True) -> DataFrame:
@@ -77,49 +81,58 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, qkey: list[str], pke
     distance go to the smaller point key.  Output: by..., qkey..., pkey
     columns prefixed ``nb_``, ``dist``, ``dist2`` (its square), ``rank`` (1..k) and payload columns.
     With ``exclude_self`` a point whose key equals the query key is skipped
-    (``qkey`` and ``pkey`` name the same columns then).
+    (``qkey`` and ``pkey`` name the same columns then).  Every ``by`` group
+    gets its own pivots and starting cell width, so groups of very
+    different scale do not slow each other down.
     """
     by = by or []
     payload = payload or []
-    spark = queries.sparkSession
     p = points.select(*by, *[F.col(c).alias(f"nb_{c}") for c in pkey], F.col(vec).alias("__pv"),
                       *[F.col(c).alias(c) for c in payload])
     if dedupe:
         p = dedupe_vectors(p, "__pv", [f"nb_{c}" for c in pkey], by, k + (1 if exclude_self else 0))
-    dim = points.select(F.max(F.size(vec)).alias("d")).first()["d"] or 0
-    if dim == 0:
-        schema = p.select(*by, *[f"nb_{c}" for c in pkey], *payload)
-        return queries.select(*by, *qkey).limit(0).crossJoin(schema.limit(0)).withColumn(
-            "dist", F.lit(None).cast("double")).withColumn("dist2", F.lit(None).cast("double")).withColumn(
-            "rank", F.lit(None).cast("int"))
-    pivots = _pivots(points, vec, dim, n_pivots)
-    npv = len(pivots)
-    p = p.withColumn("__pd", _pivot_dists(F.col("__pv"), pivots))
     p = cut_lineage(p)
-    q = queries.select(*by, *qkey, F.col(vec).alias("__qv")).withColumn("__qd", _pivot_dists(F.col("__qv"), pivots))
-    q = cut_lineage(q)
-    st = p.agg(F.count(F.lit(1)).alias("n"),
-               *[F.min(F.col("__pd")[j]).alias(f"lo{j}") for j in range(npv)],
-               *[F.max(F.col("__pd")[j]).alias(f"hi{j}") for j in range(npv)]).first()
-    qst = q.agg(*[F.min(F.col("__qd")[j]).alias(f"lo{j}") for j in range(npv)],
-                *[F.max(F.col("__qd")[j]).alias(f"hi{j}") for j in range(npv)]).first()
-    if not st["n"]:
-        return spark.createDataFrame([], _out_schema(queries, points, by, qkey, pkey, payload))
-    span = max(max(st[f"hi{j}"], qst[f"hi{j}"] if qst[f"hi{j}"] is not None else st[f"hi{j}"])
-               - min(st[f"lo{j}"], qst[f"lo{j}"] if qst[f"lo{j}"] is not None else st[f"lo{j}"])
-               for j in range(npv))
-    span = max(span, 1e-12)
-    w = max(span * (max(k, 1) / st["n"]) ** (1.0 / npv), span * 1e-6)
+    axes = group_axes(p, "__pv", by, n_pivots)
+    # Pad to n_pivots projections (a constant 0 projection never prunes wrongly).
+    p = cut_lineage(_with_group(p, axes, by).withColumn("__pd", _project(F.col("__pv"), n_pivots))
+                    .drop("__axes"))
+    q = queries.select(*by, *qkey, F.col(vec).alias("__qv"))
+    q = _with_group(q, axes, by).withColumn("__qd", _project(F.col("__qv"), n_pivots)).drop("__axes")
+    # Per group: point count, span of every pivot distance (points and queries), starting width.
+    spans_p = p.select(*by, F.col("__pd").alias("__d"))
+    spans_q = q.select(*by, F.col("__qd").alias("__d"))
+    both = spans_p.unionByName(spans_q)
+    span = F.greatest(*[F.max(F.col("__d")[j]) - F.min(F.col("__d")[j]) for j in range(n_pivots)]) \
+        if n_pivots > 1 else F.max(F.col("__d")[0]) - F.min(F.col("__d")[0])
+    gstats = both.groupBy(*by).agg(span.alias("__span"))
+    npts = p.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    gstats = gstats.join(npts, by, "left") if by else gstats.crossJoin(npts)
+    gstats = gstats.select(*by, F.greatest(F.col("__span"), F.lit(1e-12)).alias("__span"),
+                           F.coalesce(F.col("__n"), F.lit(0)).alias("__n"))
+    # Start narrow: 1/1024 of the span or the uniform-density guess, whichever is smaller.  Each
+    # round doubles the width only for unresolved queries, so a query stops at about twice
+    # its k-th neighbour distance and its candidate set stays proportional to local density.
+    guess = 0.25 * F.col("__span") * F.pow(F.lit(float(max(k, 1))) / F.greatest(F.col("__n"), F.lit(1)),
+                                           F.lit(1.0 / n_pivots))
+    gstats = gstats.withColumn("__w0", F.greatest(F.least(guess, F.col("__span") / 1024.0),
+                                                  F.col("__span") * 1e-9))
+    gstats = cut_lineage(gstats)
+    p = p.join(F.broadcast(gstats.select(*by, "__w0")), by) if by else p.crossJoin(F.broadcast(gstats.select("__w0")))
+    q = cut_lineage(_with_group(q, gstats.select(*by, "__span", "__w0"), by))
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
-                        for combo in itertools.product((-1, 0, 1), repeat=npv)])
+                        for combo in itertools.product((-1, 0, 1), repeat=n_pivots)])
     results = []
     pending = q
+    r = 0
     while True:
-        final = w >= span
-        pk = p.withColumn("__cell", _cells(F.col("__pd"), w))
-        qx = pending.withColumn("__base", _cells(F.col("__qd"), w)).withColumn("__off", F.explode(offsets)) \
+        scale = float(2 ** r)
+        w = F.col("__w0") * scale
+        pk = p.withColumn("__cell", F.transform("__pd", lambda x: F.floor(x / w).cast("long")))
+        qx = pending.withColumn("__final", w >= F.col("__span")) \
+            .withColumn("__base", F.transform("__qd", lambda x: F.floor(x / w).cast("long"))) \
+            .withColumn("__off", F.explode(offsets)) \
             .withColumn("__cell", F.zip_with("__base", "__off", lambda a, b: a + b)).drop("__base", "__off")
-        cand = qx.join(pk, [*by, "__cell"])
+        cand = qx.join(pk.drop("__w0"), [*by, "__cell"])
         if exclude_self:
             cond = None
             for a, b in zip(qkey, pkey):
@@ -129,21 +142,20 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, qkey: list[str], pke
         cand = cand.withColumn("dist2", _sqdist(F.col("__qv"), F.col("__pv"))).withColumn("dist", F.sqrt("dist2"))
         wq = Window.partitionBy(*by, *qkey)
         ranked = cand.withColumn("rank", F.row_number().over(wq.orderBy("dist2", *[f"nb_{c}" for c in pkey]))) \
-            .withColumn("__within", F.count_if(F.col("dist") <= F.lit(w)).over(wq))
-        kept = ranked.filter(F.col("rank") <= k)
-        done = kept.filter((F.col("__within") >= k) | F.lit(final)) if not final else kept
+            .withColumn("__within", F.count_if(F.col("dist") <= w).over(wq))
+        done = ranked.filter((F.col("rank") <= k) & ((F.col("__within") >= k) | F.col("__final")))
         done = cut_lineage(done.select(*by, *qkey, *[f"nb_{c}" for c in pkey], "dist", "dist2", "rank", *payload))
         results.append(done)
-        if final:
-            break
         resolved = done.select(*by, *qkey).distinct()
+        # Queries whose width already spans the group are final even with no candidate at all.
+        pending = pending.filter(F.col("__w0") * scale < F.col("__span"))
         pending = cut_lineage(pending.join(resolved, [*by, *qkey], "left_anti"))
         if pending.isEmpty():
             break
-        w *= 2.0
+        r += 1
     out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    for x in results[1:]:
+        out = out.unionByName(x)
     return out
 
 
@@ -188,8 +200,9 @@ def knn_fill(df: DataFrame, columns: list[str], k: int = 5, key: list[str] | Non
                 combos.append((qp, dp))
     if combos:
         def restricted(qp, dp):
-            shared = qp & dp
-            return F.array(*[F.col(c) if shared >> i & 1 else F.lit(0.0) for i, c in enumerate(columns)])
+            # Shared columns first, zero padding after: equal lengths, same distances.
+            shared = [c for i, c in enumerate(columns) if (qp & dp) >> i & 1]
+            return F.array(*[F.col(c) for c in shared], *[F.lit(0.0)] * (d - len(shared)))
 
         vec = None
         for qp, dp in combos:
