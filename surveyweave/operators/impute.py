@@ -317,29 +317,29 @@ def iterative_fill(df: DataFrame, columns: list[str], rounds: int = 10, n_trees:
     from ..functions.frames import cut_lineage
 
     key = key or KEY
-    stats = df.agg(*[F.avg(c).alias(f"mu_{c}") for c in columns], *[F.min(c).alias(f"lo_{c}") for c in columns],
-                   *[F.max(c).alias(f"hi_{c}") for c in columns], *[F.count(c).alias(f"n_{c}") for c in columns]).first()
-    todo = [c for c in columns if stats[f"n_{c}"] and stats[f"n_{c}"] < df.count()]
+    stats = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.avg(c).alias(f"mu_{c}") for c in columns],
+                   *[F.min(c).alias(f"lo_{c}") for c in columns], *[F.max(c).alias(f"hi_{c}") for c in columns],
+                   *[F.count(c).alias(f"n_{c}") for c in columns]).first()
+    present = [c for c in columns if stats[f"n_{c}"]]
+    todo = [c for c in present if stats[f"n_{c}"] < stats["__rows"]]
     cur = df.select(*key, *[F.col(c).cast("double").alias(c) for c in columns])
     cur = cur.withColumns({f"__m_{c}": F.col(c).isNull() for c in columns})
-    cur = cur.withColumns({c: F.coalesce(F.col(c), F.lit(stats[f"mu_{c}"])) for c in columns if stats[f"n_{c}"]})
-    cur = cut_lineage(cur)
+    cur = cut_lineage(cur.withColumns({c: F.coalesce(F.col(c), F.lit(float(stats[f"mu_{c}"]))) for c in present}))
     for r in range(rounds):
         biggest = 0.0
         for c in todo:
-            others = [o for o in columns if o != c and stats[f"n_{o}"]]
+            others = [o for o in present if o != c]
             if not others:
                 continue
             x = VectorAssembler(inputCols=others, outputCol="__fv").transform(cur)
             model = RandomForestRegressor(numTrees=n_trees, featuresCol="__fv", labelCol=c, seed=seed + r,
                                           predictionCol="__pred").fit(x.filter(~F.col(f"__m_{c}")))
-            pred = model.transform(x.filter(F.col(f"__m_{c}"))).select(*key, "__pred")
-            nxt = cur.join(pred, key, "left")
-            change = nxt.agg(F.max(F.abs(F.col("__pred") - F.col(c)))).first()[0] or 0.0
-            span = (stats[f"hi_{c}"] - stats[f"lo_{c}"]) or 1.0
+            upd = model.transform(x).withColumn("__new", F.when(F.col(f"__m_{c}"), F.col("__pred")).otherwise(F.col(c)))
+            upd = cut_lineage(upd.withColumn("__chg", F.abs(F.col("__new") - F.col(c))).drop("__fv", "__pred"))
+            change = upd.agg(F.max("__chg")).first()[0] or 0.0
+            span = float(stats[f"hi_{c}"] - stats[f"lo_{c}"]) or 1.0
             biggest = max(biggest, change / span)
-            cur = cut_lineage(nxt.withColumn(c, F.when(F.col(f"__m_{c}"), F.col("__pred")).otherwise(F.col(c)))
-                              .drop("__pred"))
+            cur = upd.withColumn(c, F.col("__new")).drop("__new", "__chg")
         if biggest < tol:
             break
     out = df.drop(*columns).join(cur.select(*key, *columns), key)

@@ -126,13 +126,29 @@ class ModelFrame:
         return cut_lineage(en.stratified_folds(self.train, "cons_quint", k, KEY, self.seed, stratified))
 
 
+_FRAMES: dict = {}
+
+
+def model_frame(spark: SparkSession, data_dir: str, knn: bool = True, seed: int = SEED) -> ModelFrame:
+    """The model frame of ``data_dir``, built once per Spark application and reused.
+
+    It is a pure function of the section tables; its data is a reliable
+    checkpoint, so later queries of the same application (models, folds,
+    curves, grids) start from the materialised frame instead of re-imputing.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, knn, seed)
+    if key not in _FRAMES:
+        _FRAMES[key] = ModelFrame(spark, data_dir, knn, seed)
+    return _FRAMES[key]
+
+
 def weighted_f1(pred: DataFrame) -> float:
     row = ev.summary_metrics(pred, "cons_quint", "pred_quintile").first()
     return float(row["f1_w"]) if row else 0.0
 
 
 def _model_query(spark, data_dir, name: str, params: dict | None = None) -> DataFrame:
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     model = md.fit(name, mf.train, params, mf.seed)
     path = run_dir(spark, f"models/{name}")
     mf.encoder.save(spark, f"{path}/encoder")
@@ -175,7 +191,7 @@ def svm_quintile_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_k_sweep(spark: SparkSession, data_dir: str, k_max: int = 20) -> DataFrame:
     """Test accuracy and weighted F1 of the k-nearest-neighbour vote for k = 1..k_max (one neighbour search)."""
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     model = md.fit("knn", mf.train, {"k": k_max}, mf.seed)
     test = mf.test
     nb = cut_lineage(md.knn_neighbours(model, test, k_max))
@@ -212,7 +228,7 @@ def _parallel(tasks, workers: int = 4):
 
 def cross_validation_scores(spark: SparkSession, data_dir: str, model: str = "forest", k: int = 5,
                             stratified: bool = True) -> DataFrame:
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     folded = mf.folds(k, stratified)
     scores = _parallel([lambda f=f: weighted_f1(_cv_predictions(model, folded, None, mf.seed, f)[1])
                         for f in range(1, k + 1)])
@@ -224,7 +240,7 @@ def cross_validation_scores(spark: SparkSession, data_dir: str, model: str = "fo
 
 
 def multi_metric_cv(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     folded = mf.folds(k)
 
     def one(f):
@@ -248,7 +264,7 @@ LEARNING_SIZES = [round(0.1 + 0.1 * i, 1) for i in range(10)]
 
 
 def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, params: dict | None = None) -> DataFrame:
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     folded = mf.folds(k)
 
     def one(size, f):
@@ -269,7 +285,7 @@ VALIDATION_DEPTHS = [3, 5, 7, 10, 12, 15, 20]
 
 
 def validation_curve(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     folded = mf.folds(k)
 
     def one(depth, f):
@@ -289,7 +305,7 @@ CV_MODELS = ["logistic", "tree", "forest", "boosted", "knn"]
 
 
 def model_cv_comparison(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     folded = mf.folds(k)
     res = _parallel([lambda m=m, f=f: (m, f, weighted_f1(_cv_predictions(m, folded, None, mf.seed, f)[1]))
                      for m in CV_MODELS for f in range(1, k + 1)])
@@ -316,7 +332,7 @@ def tune_forest(spark: SparkSession, data_dir: str, model: str = "forest", k: in
     import itertools
     if model not in GRIDS:
         raise md.UnknownModelError(f"no grid for model '{model}'; choose one of {sorted(GRIDS)}")
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     folded = mf.folds(k)
     grid = GRIDS[model]
     names = list(grid)
@@ -336,7 +352,7 @@ def tune_forest(spark: SparkSession, data_dir: str, model: str = "forest", k: in
 
 def feature_importance(spark: SparkSession, data_dir: str, model: str = "forest", region: str | None = None,
                        top_n: int = 20) -> DataFrame:
-    mf = ModelFrame(spark, data_dir)
+    mf = model_frame(spark, data_dir)
     train = mf.train if region is None else mf.train.filter(F.col("region") == region.strip().upper())
     fitted = md.fit(model, train, None, mf.seed)
     names = [n if not n.startswith("region_") else "region_" + n[len("region_"):].upper() for n in mf.encoder.names]
