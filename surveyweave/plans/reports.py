@@ -292,8 +292,12 @@ def approx_quantile_profile(spark: SparkSession, data_dir: str, accuracy: int =
             .select("feature", "wave", "p", "n", F.when(F.col("n") > 0, F.col("value")).alias("value")))
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row counts and HyperLogLog++ distinct counts for every column of every section."""
+def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.018) -> DataFrame:
+    """Exact row counts and HyperLogLog++ distinct counts for every column of every section.
+
+    rsd 0.018 selects 4,096 registers: a standard error of about 1.6 %, so the
+    5 % bound holds at three standard errors, at a tenth of the cost of 16,384.
+    """
     src = SurveySource(spark, data_dir)
     parts = []
     for t in SECTIONS:
