@@ -54,6 +54,10 @@ def latest_submissions(consumption: DataFrame) -> DataFrame:
     return best.select(*[F.col(c) if c in KEY else F.col(f"__r.{c}").alias(c) for c in cols])
 
 
+COVER_DECODE_COLUMNS = ["saq01", "rural", "saq14", "ea_id", "hh_size", "adulteq", "pw", "pw_w3", "pw_w4", "pw_w5",
+                        "cons_quint", "household_id_w1"]
+
+
 def region_lookup(region_codes: DataFrame) -> DataFrame:
     """Region attributes by upper-case name: capital, remote and conflict start wave."""
     return (region_codes.groupBy(F.col("region_name").alias("__rname"))
@@ -282,7 +286,9 @@ class Household:
             self._memo[name] = fn()
         return self._memo[name]
 
-    cover = property(lambda s: s._get("cover", lambda: latest_submissions(s.src.consumption)))
+    # Only the columns decoding needs ride in the latest-row struct, so the scan prunes the rest.
+    cover = property(lambda s: s._get("cover", lambda: latest_submissions(
+        s.src.consumption.select(*KEY, "upload_ts", *COVER_DECODE_COLUMNS))))
     geo = property(lambda s: s._get("geo", lambda: geography_decode(s.cover, s.src.region_codes)))
     head = property(lambda s: s._get("head", lambda: head_characteristics(s.src.roster)))
     labour = property(lambda s: s._get("labour", lambda: labour_rollup(s.src.labour)))
