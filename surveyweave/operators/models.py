@@ -238,7 +238,7 @@ def _fit_adaboost(data: DataFrame, p: dict, seed: int, checkpoint_every: int = 1
         pr = stump.transform(x).select("household_id", "wave", "fv", "label_idx", "w",
                                        (F.col("prediction") != F.col("label_idx")).cast("double").alias("miss"))
         err_row = pr.agg((F.sum(F.col("w") * F.col("miss")) / F.sum("w")).alias("e")).first()
-        err = float(err_row["e"] or 0.0)
+        err = err_raw = float(err_row["e"] or 0.0)
         if err >= 1.0 - 1.0 / K:
             break
         err = max(err, 1e-12)
@@ -247,9 +247,9 @@ def _fit_adaboost(data: DataFrame, p: dict, seed: int, checkpoint_every: int = 1
         alphas.append(alpha)
         if err <= 1e-12:
             break
-        x = pr.withColumn("w", F.col("w") * F.exp(F.lit(alpha) * F.col("miss"))).drop("miss")
-        tot = x.agg(F.sum("w")).first()[0]
-        x = x.withColumn("w", F.col("w") / F.lit(tot))
+        # Weights sum to 1, so the new total is (1 − err) + err·e^alpha: no extra pass needed.
+        z = (1.0 - err_raw) + err_raw * math.exp(alpha)
+        x = pr.withColumn("w", F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(z)).drop("miss")
         if (m + 1) % checkpoint_every == 0:
             x = cut_lineage(x)
     return FittedModel("adaboost", p, extra={"stumps": stumps, "alphas": alphas})

@@ -59,10 +59,13 @@ def test_smote_laws(spark):
     assert len(orig) == feats.count() and out[out.synthetic].household_id.isna().all()
 
 
-@pytest.mark.parametrize("name", ["logistic", "tree", "naive_bayes", "knn"])
+SMALL = {"logistic": {"max_iter": 50}, "adaboost": {"n_rounds": 100}, "forest": {"n_trees": 20}}
+
+
+@pytest.mark.parametrize("name", ["logistic", "tree", "naive_bayes", "knn", "adaboost", "forest"])
 def test_models_predict_quintiles_with_probabilities(spark, name):
     df = _labelled(spark, 300).select("household_id", "wave", "cons_quint", F.array("a", "b", "c").alias("features"))
-    model = md.fit(name, df.filter(F.col("wave") != 5), {"max_iter": 50} if name == "logistic" else None)
+    model = md.fit(name, df.filter(F.col("wave") != 5), SMALL.get(name))
     pred = model.predict(df.filter(F.col("wave") == 5)).toPandas()
     assert set(pred.pred_quintile) <= {1, 2, 3, 4, 5}
     probs = np.vstack(pred.probs)
