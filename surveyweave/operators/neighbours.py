@@ -1,10 +1,10 @@
 """Exact nearest-neighbour search as Spark joins, without comparing all pairs.
 
-Every vector is described by a few projections: its coordinates on the
-axes along which its group spreads most.  Points are bucketed into cells of
+Every vector is described by a few projections: its dot products with the
+unit directions along which its group spreads most (leading principal axes).  Points are bucketed into cells of
 width ``w`` on those projections; a query is compared only with points in
 its own and the adjacent cells.  A projection never exceeds the distance
-(|x_j − y_j| ≤ ‖x − y‖), so a point outside those cells is farther than ``w``
+(|u·x − u·y| ≤ ‖x − y‖ for a unit vector u), so a point outside those cells is farther than ``w``
 from the query, and once a query has ``k`` candidates within ``w`` its k
 nearest are final.  Unresolved queries are retried with a doubled width,
 until the width spans the whole group (then all points are candidates).
@@ -48,23 +48,81 @@ def dedupe_vectors(points: DataFrame, vec: str, pkey: list[str], by: list[str],
     return s1.withColumn("__r", F.row_number().over(w2)).filter(F.col("__r") <= k).drop("__salt", "__r")
 
 
-def group_axes(points: DataFrame, vec: str, by: list[str], n_axes: int = 3) -> DataFrame:
-    """Per ``by`` group: the indices of the ``n_axes`` coordinates with the largest variance.
+# Up to this vector length raw coordinates are used as axes; beyond it, principal directions.
+COORDINATE_AXES_MAX_DIM = 8
+
+
+def group_coordinate_axes(points: DataFrame, vec: str, by: list[str], n_axes: int = 3) -> DataFrame:
+    """Per ``by`` group: unit vectors of the ``n_axes`` coordinates with the largest variance.
 
-    A coordinate is a 1-Lipschitz projection (|x_j − y_j| ≤ ‖x − y‖), so a
-    grid on the most spread-out coordinates prunes exactly.  One grouped
-    aggregate over (group, coordinate); the result has one row per group.
+    Best for short vectors: a grid on the raw coordinates follows discrete
+    values (counts, codes) exactly.
     """
     long = points.select(*by, F.posexplode(vec).alias("__j", "__x"))
-    var = long.groupBy(*by, "__j").agg(F.var_pop("__x").alias("__var"))
-    top = var.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct((-F.col("__var")).alias("nv"), "__j"))).alias("__s"))
-    return top.select(*by, F.slice(F.transform("__s", lambda t: t["__j"]), 1, n_axes).alias("__axes"))
+    var = long.groupBy(*by, "__j").agg(F.var_pop("__x").alias("__var"), F.max("__j").alias("__dim"))
+    top = var.groupBy(*by).agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("__var")).alias("nv"), "__j"))).alias("__s"),
+        (F.max("__dim") + 1).alias("__d"))
+    idx = F.slice(F.transform("__s", lambda t: t["__j"]), 1, n_axes)
+    onehot = F.transform(idx, lambda j: F.transform(F.sequence(F.lit(0), F.col("__d") - 1),
+                                                    lambda i: F.when(i == j, 1.0).otherwise(0.0)))
+    return top.select(*by, onehot.alias("__axes"))
+
+
+def group_axes(points: DataFrame, vec: str, by: list[str], n_axes: int = 3) -> DataFrame:
+    """Per ``by`` group: the ``n_axes`` leading principal directions (unit vectors) of its points.
+
+    Projection on a unit vector never exceeds the distance
+    (|u·x − u·y| ≤ ‖x − y‖), so a grid on the directions of largest spread
+    prunes exactly and as sharply as any three projections can.  Each task
+    reduces its rows to per-group count, sums and cross-product matrices
+    (numpy); a grouped sum adds the partials, and only the d × d covariance
+    of each group reaches the driver for the eigen-decomposition.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = points.sparkSession
+    keyed = points.select(F.to_json(F.struct(*[F.col(b) for b in by])).alias("__g") if by else F.lit("{}").alias("__g"),
+                          F.col(vec).alias("__v"))
+
+    def partial(batches):
+        acc = {}
+        for pdf in batches:
+            for g, part in pdf.groupby("__g"):
+                X = np.vstack(part["__v"].to_numpy()).astype(float)
+                n, s, m = acc.get(g, (0, 0.0, 0.0))
+                acc[g] = (n + len(X), s + X.sum(0), m + X.T @ X)
+        for g, (n, s, m) in acc.items():
+            yield pd.DataFrame({"__g": [g], "n": [n], "s": [list(s)], "m": [list(np.asarray(m).ravel())]})
+
+    parts = keyed.mapInPandas(partial, "__g string, n long, s array<double>, m array<double>")
+    summed = parts.groupBy("__g").agg(F.sum("n").alias("n"),
+                                      F.array_agg("s").alias("s"), F.array_agg("m").alias("m")).collect()
+    rows = []
+    for r in summed:
+        n = r["n"]
+        s = np.sum([np.array(x) for x in r["s"]], axis=0)
+        d = len(s)
+        m = np.sum([np.array(x) for x in r["m"]], axis=0).reshape(d, d)
+        cov = m / n - np.outer(s / n, s / n)
+        vals, vecs = np.linalg.eigh((cov + cov.T) / 2)
+        order = np.argsort(vals)[::-1][:n_axes]
+        axes = [[float(v) for v in vecs[:, j]] for j in order]
+        rows.append((r["__g"], axes))
+    gdf = spark.createDataFrame(rows, "__g string, __axes array<array<double>>")
+    if not by:
+        return gdf.select("__axes")
+    schema = ", ".join(f"`{b}` {points.schema[b].dataType.simpleString()}" for b in by)
+    return gdf.select(F.from_json("__g", schema).alias("__k"), "__axes") \
+        .select(*[F.col(f"__k.{b}").alias(b) for b in by], "__axes")
 
 
 def _project(v: Column, n: int) -> Column:
-    """Coordinates of ``v`` at the group's axis indices, padded with constant 0 projections."""
-    padded = F.concat(F.col("__axes"), F.array_repeat(F.lit(-1), n))
-    return F.slice(F.transform(padded, lambda j: F.when(j >= 0, F.element_at(v, j + 1)).otherwise(F.lit(0.0))), 1, n)
+    """Dot products of ``v`` with the group's unit axes, padded with constant 0 projections."""
+    dots = F.transform(F.col("__axes"), lambda u: F.aggregate(F.zip_with(v, u, lambda a, b: a * b),
+                                                              F.lit(0.0), lambda acc, x: acc + x))
+    return F.slice(F.concat(dots, F.array_repeat(F.lit(0.0), n)), 1, n)
 
 
 def _with_group(df: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
@@ -92,7 +150,8 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, qkey: list[str], pke
     if dedupe:
         p = dedupe_vectors(p, "__pv", [f"nb_{c}" for c in pkey], by, k + (1 if exclude_self else 0))
     p = cut_lineage(p)
-    axes = group_axes(p, "__pv", by, n_pivots)
+    dim = p.select(F.max(F.size("__pv"))).first()[0] or 0
+    axes = (group_coordinate_axes if dim <= COORDINATE_AXES_MAX_DIM else group_axes)(p, "__pv", by, n_pivots)
     # Pad to n_pivots projections (a constant 0 projection never prunes wrongly).
     p = cut_lineage(_with_group(p, axes, by).withColumn("__pd", _project(F.col("__pv"), n_pivots))
                     .drop("__axes"))

@@ -65,3 +65,21 @@ def test_radius_pairs_and_dbscan_against_brute_force(spark):
     for i in np.where(~core)[0]:
         near = np.where(core & (D[i] <= 0.5))[0]
         assert (c[i] == -1) if len(near) == 0 else (c[i] in set(c[near]))
+
+
+def test_knn_join_exact_in_many_dimensions(spark):
+    """Vectors longer than eight use principal-direction cells; results stay exact."""
+    rng = np.random.default_rng(9)
+    pts = rng.normal(size=(300, 12)).round(1)
+    pts[:20] = pts[0]  # a block of identical vectors
+    pdf = pd.DataFrame({"id": np.arange(300), "v": list(pts)})
+    df = spark.createDataFrame(pdf, "id long, v array<double>")
+    q = df.filter(F.col("id") < 40)
+    got = knn_join(q, df, 5, ["id"], ["id"], "v", exclude_self=True).toPandas()
+    for qid in range(40):
+        d = np.sqrt(((pts - pts[qid]) ** 2).sum(1))
+        best = sorted(d[i] for i in range(300) if i != qid)[:5]
+        mine = got[got.id == qid].sort_values("rank")
+        # Exact ties may order differently in the last bit of the sum; the k distances must agree.
+        assert np.allclose(sorted(mine.dist), best, atol=1e-9)
+        assert all(np.isclose(d[int(i)], x, atol=1e-9) for i, x in zip(mine.nb_id, mine.dist))
