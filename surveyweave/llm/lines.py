@@ -14,7 +14,7 @@ from .scratch import Scratch
 
 LONG_LINE = 30
 LEAST_WORDS = 20
-DEPTH, DIVISOR, FACTOR = 2, 4, 0x9E3779B97F4A7C15
+DEPTH, DIVISOR, FACTOR = 2, 2, 0x9E3779B97F4A7C15
 ALL = (1 << 64) - 1
 
 
