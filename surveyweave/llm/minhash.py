@@ -16,6 +16,7 @@ from .text import WordHasher, mix, shingles
 
 BANDS, ROWS = 32, 4
 SIGNATURE_MARGIN = 0.2
+CENTRES = 4
 SKETCH = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, signature array<tinyint>"
 
 
@@ -122,8 +123,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     null id gives a null or another row's component_id and isn't kept.
 
     Equal sets are one node, whatever their number.  Nodes that share a band are
-    compared with the smallest node of that band; where a band then still holds
-    several components, all its remaining pairs across components are compared,
+    compared with one node of that band, chosen in ``CENTRES`` ways, so that large
+    groups hang together by several; where a band then still holds several components, all its remaining pairs across components are compared,
     so no link that could join two groups is skipped.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
@@ -136,11 +137,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     )
     classes = scratch.keep(classes, "classes")
     members = classes.select("node", F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(F.min("node").alias("first"), F.count("node").alias("n")).where("n > 1")
+    order = F.struct(F.xxhash64("node", F.pmod("band", F.lit(CENTRES))), "node")
+    bands = members.groupBy("band").agg(F.min(order)["node"].alias("first"), F.count("node").alias("n")).where("n > 1")
     shared = scratch.keep(members.join(bands, "band"), "shared")
-    pairs = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = shared.where("node <> first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
     links = confirm(pairs, classes, docs, words, percent, scratch, "first")
-    groups = scratch.keep(connected_components(links, scratch), "groups")
+    groups = connected_components(links, scratch)
 
     rest = shared.where("n > 2 AND node <> first").join(groups, "node", "left")
     rest = rest.select("band", "node", F.coalesce("component", "node").alias("component"))
@@ -157,7 +159,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     pairs = scratch.keep(pairs, "across")
     if not pairs.isEmpty():
         more = confirm(pairs, classes, docs, words, percent, scratch, "second")
-        groups = scratch.keep(connected_components(links.unionAll(more), scratch, "all-links"), "all-groups")
+        groups = connected_components(links.unionAll(more), scratch, "all-links")
 
     rows = sketches.select("doc_id", "n_shingles", "digest").join(classes.select("digest", "node"), "digest", "left")
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
