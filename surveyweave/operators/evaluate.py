@@ -125,7 +125,7 @@ def auc_one_vs_rest(scored: DataFrame, y: str, score_col: str, cls_col: str = "c
     part = counts.join(ranked.select(cls_col, score_col, F.col("__before").alias("neg_below")), [cls_col, score_col])
     agg = part.groupBy(cls_col).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("__u"))
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("__u") / (F.col("n_pos") * F.col("n_neg")))
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("__u"))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("__u") / (F.col("n_pos").cast("double") * F.col("n_neg")))
     return agg.select(F.col(cls_col).alias("class"), F.col("n_pos").cast("long").alias("n_pos"),
                       F.col("n_neg").cast("long").alias("n_neg"), auc.alias("auc"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.frames import cut_lineage
+
 
 def running_counts(counts: DataFrame, value: str, count: str, partitions: int | None = None,
                    by: list[str] | None = None) -> DataFrame:
@@ -24,6 +26,8 @@ def running_counts(counts: DataFrame, value: str, count: str, partitions: int |
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(n, *[F.col(b) for b in by], F.col(value)) \
         .withColumn("__pid", F.spark_partition_id())
+    # Written once: offsets and places must see the same range partitions.
+    ranged = cut_lineage(ranged)
     w_in = Window.partitionBy("__pid", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("__local", F.coalesce(F.sum(count).over(w_in), F.lit(0)))
     totals = ranged.groupBy(*by, "__pid").agg(F.sum(count).alias("__tot"))
