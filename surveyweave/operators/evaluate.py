@@ -112,6 +112,21 @@ def ordinal_errors(pairs: DataFrame, y: str = "y", pred: str = "pred") -> DataFr
                       F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"))
 
 
+def roc_points(scored: DataFrame, y: str, score: str, cls: str = "class") -> DataFrame:
+    """(class, threshold, n_predicted, tpr, fpr) for every distinct score of (y, class, score) rows.
+
+    Equal scores enter together.  Classes without positives or without others have no curve.
+    """
+    counts = scored.groupBy(cls, (-F.col(score)).alias("falling")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(y) == F.col(cls)).alias("pos"))
+    upto = running_counts(counts, "falling", "n", by=[cls]).withColumn("n_predicted", F.col("__before") + F.col("n")).drop("__before")
+    upto = running_counts(upto, "falling", "pos", by=[cls]).withColumn("hits", F.col("__before") + F.col("pos"))
+    total = counts.groupBy(cls).agg(F.sum("n").alias("all"), F.sum("pos").alias("positives")).where("positives > 0 AND all > positives")
+    return upto.join(total, cls).select(
+        F.col(cls).alias("class"), (-F.col("falling")).alias("threshold"), "n_predicted", (F.col("hits") / F.col("positives")).alias("tpr"),
+        ((F.col("n_predicted") - F.col("hits")) / (F.col("all") - F.col("positives"))).alias("fpr"))
+
+
 def auc_one_vs_rest(scored: DataFrame, y: str, score_col: str, cls_col: str = "class") -> DataFrame:
     """ROC area per class from (y, class, score) rows; ties count one half.
 

@@ -74,6 +74,18 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.transform(df).select(*KEY, "split", "features")
 
 
+def encoder_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that enter the fitted encoder per feature group, the vector positions they take, and examples."""
+    train = _encode_frame(spark, data_dir).filter(F.col("split") == "train")
+    enc = en.fit_encoder(train, ENCODE_CONTINUOUS, ENCODE_BINARY, ENCODE_ORDINAL, ENCODE_NOMINAL)
+    rows = []
+    for group in ("continuous", "binary", "ordinal", "nominal"):
+        cols = getattr(enc, group)
+        size = sum(len(enc.nominal_levels[c][1:]) for c in cols) if group == "nominal" else len(cols)
+        rows.append((group.capitalize(), len(cols), size, ", ".join(cols[:5]) + ("…" if len(cols) > 5 else "")))
+    return spark.createDataFrame(rows, "group string, n_defined int, n_encoded int, sample_features string").coalesce(1)
+
+
 def class_weights(spark: SparkSession, data_dir: str, part: str = "train") -> DataFrame:
     df = stratified_split(spark, data_dir)
     if part != "all":
@@ -169,6 +181,14 @@ def forest_quintile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_query(spark, data_dir, "forest")
 
 
+def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest ROC curve of each quintile from the forest's class probabilities on the test households."""
+    mf = model_frame(spark, data_dir)
+    scored = md.fit("forest", mf.train, None, mf.seed).predict(mf.test).select("cons_quint", F.posexplode("probs").alias("at", "score"))
+    scored = scored.select("cons_quint", (F.col("at") + 1).alias("class"), "score")
+    return ev.roc_points(cut_lineage(scored), "cons_quint", "score")
+
+
 def knn_quintile_model(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
     return _model_query(spark, data_dir, "knn", {"k": k})
 

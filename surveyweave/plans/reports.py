@@ -56,7 +56,7 @@ def missing_report(spark: SparkSession, data_dir: str, wave: int | None = None)
     src = SurveySource(spark, data_dir)
     parts = []
     for t in SECTIONS:
-        df = src.table(t)
+        df = src.stored(t)
         if wave is not None:
             df = df.filter(F.col("wave") == wave)
         parts.append(prof.missing_by_column(df, t))
@@ -292,19 +292,23 @@ def approx_quantile_profile(spark: SparkSession, data_dir: str, accuracy: int =
             .select("feature", "wave", "p", "n", F.when(F.col("n") > 0, F.col("value")).alias("value")))
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.018) -> DataFrame:
-    """Exact row counts and HyperLogLog++ distinct counts for every column of every section.
+def approx_distinct_profile(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Exact row counts and sketched distinct counts for every column of every section.
 
-    rsd 0.018 selects 4,096 registers: a standard error of about 1.6 %, so the
-    5 % bound holds at three standard errors, at a tenth of the cost of 16,384.
+    A HyperLogLog sketch of 2**14 buckets has a standard error below 1 %; each
+    column's state is one binary value.
     """
     src = SurveySource(spark, data_dir)
     parts = []
     for t in SECTIONS:
-        df = src.table(t)
+        df = src.stored(t)
         cols = df.columns
+        kept = {"string", "int", "bigint", "binary"}
+        value = {c: F.col(c) if kind in kept else F.col(c).cast("string") for c, kind in df.dtypes}
+        # an empty text is a value, which sketches leave out
+        value = {c: F.concat(F.lit("="), v) if kind == "string" else v for (c, v), (_, kind) in zip(value.items(), df.dtypes)}
         aggs = [F.count(F.lit(1)).alias("n_rows")]
-        aggs += [F.approx_count_distinct(c, rsd).alias(f"n_distinct_{i}") for i, c in enumerate(cols)]
+        aggs += [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value[c], log_buckets)), F.lit(0)).alias(f"n_distinct_{i}") for i, c in enumerate(cols)]
         long = prof.wide_to_long(df.agg(*aggs), ["n_rows"], cols, ["n_distinct"])
         parts.append(long.select(F.lit(t).alias("table_name"), "column_name", "n_rows", "n_distinct"))
     return reduce(DataFrame.unionByName, parts)

@@ -56,6 +56,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def output_dir(spark: SparkSession) -> str:
+    """Folder for results that later applications look up, such as saved models.
+
+    ``spark.surveyweave.output.dir`` names it; by default it lies in the folder
+    of ``spark.checkpoint.dir``, else in the SQL warehouse.  Unlike
+    ``shared_dir`` it is the same for every application.
+    """
+    named = spark.conf.get("spark.surveyweave.output.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return (named or f"{base.rstrip('/')}/surveyweave_output").rstrip("/")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-before-used output folder for one run of ``job``."""
     return f"{shared_dir(spark)}/surveyweave/{job}/{uuid.uuid4().hex}"

@@ -64,6 +64,10 @@ class SurveySource:
     def table(self, name: str) -> DataFrame:
         return read_section(self.spark, self.data_dir, name)
 
+    def stored(self, name: str) -> DataFrame:
+        """A section with the columns its files really have, for reports on them."""
+        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
+
     consumption = property(lambda self: self.table("hh_consumption"))
     roster = property(lambda self: self.table("hh_roster"))
     labour = property(lambda self: self.table("hh_labour"))
