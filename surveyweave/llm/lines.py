@@ -1,96 +1,157 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, found by runs of words wherever these stand."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .scratch import Scratch
+from .text import WordHasher, mix
 
-LONG_LINE = 30
 LEAST_WORDS = 20
-DEPTH, DIVISOR, FACTOR = 2, 2, 0x9E3779B97F4A7C15
-ALL = (1 << 64) - 1
+MARK = 10
+REACH = LEAST_WORDS - MARK + 1
+FACTOR = np.uint64(0xD6E8FEB86659FD93)
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+CUTS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-def chunks(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """(start, end, words) in bytes of each chunk of lines; a line break belongs to the line before it.
+def marks(counts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, mark, at, n): the ``n`` windows from word ``at`` of a text on have this mark.
 
-    A chunk of ``LEAST_WORDS`` words or more ends where the rolling hash of the last
-    ``DEPTH`` lines is a multiple of ``DIVISOR``, so before long the same lines give the same chunks wherever they stand.
-    A line of ``LONG_LINE`` words or more is a chunk by itself.
+    A window is ``LEAST_WORDS`` words in a row; its mark is the smallest hash of
+    ``MARK`` words in a row inside it.  So equal windows have equal marks, whatever
+    stands around them, and neighbours mostly share one.
     """
-    start = at = words = roll = 0
-    last: list[int] = [0] * DEPTH
-    out = pow(FACTOR, DEPTH, 1 << 64)
-    for line in text.splitlines(True) if b"\r" not in text else text.replace(b"\r", b" ").splitlines(True):
-        size = len(line.split())
-        end = at + len(line)
-        if size >= LONG_LINE:
-            if at > start:
-                yield start, at, words
-            yield at, end, size
-            start, words, roll, last = end, 0, 0, [0] * DEPTH
-        else:
-            words += size
-            value = int.from_bytes(blake2b(line.rstrip(b"\n"), digest_size=8).digest())
-            roll = (roll * FACTOR + value - last[0] * out) & ALL
-            last = [*last[1:], value]
-            if words >= LEAST_WORDS and (roll >> 32) % DIVISOR == 0:
-                yield start, end, words
-                start, words = end, 0
-        at = end
-    if at > start:
-        yield start, at, words
-
-
-def chunk_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, text) -> key, start, end and hash of each chunk with enough words."""
+    size = len(words) - LEAST_WORDS + 1
+    if size <= 0:
+        return (np.zeros(0, np.int64),) * 4
+    low = np.zeros(len(words) - MARK + 1, np.uint64)
+    for j in range(MARK):
+        low = low * FACTOR + words[j : j + len(low)]
+    low, span = mix(low), 1
+    while span < REACH:
+        step = min(span, REACH - span)
+        low, span = np.minimum(low[:-step], low[step:]), span + step
+    text = np.repeat(np.arange(len(counts)), counts)
+    whole = np.flatnonzero(text[:size] == text[LEAST_WORDS - 1 :])
+    text, low = text[whole], low[whole]
+    new = np.ones(len(whole), bool)
+    new[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1])
+    # only words that repeat at once keep a mark for longer than REACH windows; they get it several times
+    new |= (np.arange(len(whole)) - np.flatnonzero(new)[np.cumsum(new) - 1]) % REACH == 0
+    first = np.flatnonzero(new)
+    return text[first], low[first].view(np.int64), whole[first] - (np.cumsum(counts) - counts)[text[first]], np.diff(np.append(first, len(whole)))
+
+
+def mark_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, text) -> key, mark, at and n of all windows."""
+    hasher = WordHasher()
     for batch in batches:
+        keys = batch.column(0).to_numpy()
+        for row, counts, words in hasher(batch.column(1)):
+            text, mark, at, n = marks(counts, words)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[row + text]), pa.array(mark), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32))], ["key", "mark", "at", "n"])
+
+
+class Windows:
+    """Those windows of one text that ``spans``, pairs (at, n), name; ``first`` maps each to its first place in the text."""
+
+    def __init__(self, text: str, spans: list[dict]):
+        self.raw = text.encode()
+        gap = np.concatenate(([True], SPACE[np.frombuffer(self.raw, np.uint8)], [True]))
+        edges = np.flatnonzero(gap[1:] != gap[:-1])
+        self.start, self.end = edges[::2].tolist(), edges[1::2].tolist()
+        seen: dict[bytes, int] = {}
+        places = sorted({i for s in spans for i in range(s["at"], s["at"] + s["n"])})
+        self.first = {i: seen.setdefault(self.bytes(i), i) for i in places}
+
+    def bytes(self, i: int) -> bytes:
+        return self.raw[self.start[i] : self.end[i + LEAST_WORDS - 1]]
+
+    def repeated(self, own: set[int]) -> Iterator[int]:
+        """Windows that occur before; ``own`` are those of which no other text has an earlier copy.
+
+        Within the text a copy counts if it starts after the end of the first.
+        Words said over and over in one line are one place, not copies.
+        """
+        last: dict[int, tuple[int, int]] = {}
+        for i, first in self.first.items():
+            if first not in own:
+                yield i
+                continue
+            before, origin = last.get(first, (i, i))
+            if i - before >= LEAST_WORDS or self.raw.find(b"\n", self.start[before], self.start[i]) >= 0:
+                origin = i
+            last[first] = i, origin
+            if origin - first >= LEAST_WORDS:
+                yield i
+
+    def cuts(self, own: set[int]) -> list[dict]:
+        """Spans in bytes that the repeated windows cover, with the white space behind them.
+
+        A passage that starts inside a line leaves the line break behind it.
+        """
+        spans: list[list[int]] = []
+        for i in self.repeated(own):
+            if spans and i <= spans[-1][1]:
+                spans[-1][1] = i + LEAST_WORDS
+            else:
+                spans.append([i, i + LEAST_WORDS])
         found = []
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-            for start, end, words in chunks(raw):
-                if words >= LEAST_WORDS:
-                    digest = blake2b(raw[start:end].rstrip(b"\n"), digest_size=8).digest()
-                    found.append((key, start, end, int.from_bytes(digest, signed=True)))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["key", "start", "end", "hash"])
-
-
-def chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, key, text, spans) -> one row with the bytes of each span."""
-    for batch in batches:
-        for lo in range(0, batch.num_rows, 500):
-            found = []
-            for doc, key, text, spans in zip(*(c.to_pylist() for c in batch.slice(lo, 500).columns), strict=True):
-                raw = text.encode()
-                found += [(doc, key, s["start"], s["end"], s["hash"], raw[s["start"] : s["end"]].rstrip(b"\n")) for s in spans]
-            columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64()] * 5 + [pa.binary()])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "start", "end", "hash", "chunk"])
+        for i, stop in spans:
+            start, end = self.start[i], self.end[stop - 1]
+            behind = self.start[stop] if stop < len(self.start) else len(self.raw)
+            inside = self.raw[:start].rpartition(b"\n")[2].strip() if b"\n" in self.raw[end:behind] else b""
+            found.append({"start": start, "end": end if inside else behind})
+        return found
 
 
-def cutter(text_at: int, spans_at: int):
-    """Arrow function that takes the spans out of the text."""
+def window_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, key, text, spans) -> 128-bit digest and first place in the text of each distinct window."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, 100):
+            docs, keys, places, digests = [], [], [], []
+            for doc, key, text, spans in zip(*(c.to_pylist() for c in batch.slice(lo, 100).columns), strict=True):
+                windows = Windows(text, spans)
+                own = [i for i, first in windows.first.items() if i == first]
+                digests += [blake2b(windows.bytes(i), digest_size=16).digest() for i in own]
+                docs += [doc] * len(own)
+                keys += [key] * len(own)
+                places += own
+            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(high.copy()), pa.array(low.copy())],
+                ["doc_id", "key", "at", "high", "low"])
+
+
+def cutter(text_at: int):
+    """Arrow function (columns, spans, own) -> columns with the repeated passages taken out of the text, and cut_spans."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text_at).to_pylist()
-            for i, spans in enumerate(batch.column(spans_at).to_pylist()):
-                if spans:
-                    raw, at, kept = texts[i].encode(), 0, []
-                    for s in sorted(spans, key=lambda s: s["start"]):
-                        kept.append(raw[at : s["start"]])
-                        at = s["end"]
-                    texts[i] = b"".join([*kept, raw[at:]]).decode().removesuffix("\n")
-            columns = list(batch.columns)
+            *columns, every, owned = batch.columns
+            texts, found = columns[text_at].to_pylist(), [None] * batch.num_rows
+            for i, (spans, own) in enumerate(zip(every.to_pylist(), owned.to_pylist(), strict=True)):
+                if spans and len(own or ()) < sum(s["n"] for s in spans):
+                    windows = Windows(texts[i], spans)
+                    found[i] = windows.cuts(set(own or ())) or None
+                    if found[i]:
+                        at, kept = 0, []
+                        for s in found[i]:
+                            kept.append(windows.raw[at : s["start"]])
+                            at = s["end"]
+                        texts[i] = b"".join([*kept, windows.raw[at:]]).decode().removesuffix("\n")
             columns[text_at] = pa.array(texts, batch.schema.field(text_at).type)
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+            cuts = pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+            yield pa.RecordBatch.from_arrays([*columns, cuts], [*batch.schema.names[:-2], "cut_spans"])
 
     return cut
 
@@ -100,30 +161,28 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Needs doc_id and text; all columns stay, ``text`` loses the repeated passages,
     and ``cut_spans`` lists them as (start, end) in bytes of the original text (null
-    where nothing went).  A passage is a chunk of lines (see ``chunks``) of
-    ``LEAST_WORDS`` words or more whose bytes occur before: with a smaller doc_id,
-    or further up in the same text.  Null texts stay null.  Rows with equal id and
-    text count as one and share a fate.
-
-    Hashes only find candidates; a chunk goes after its bytes have been compared.
-    Neither a frequent chunk nor a frequent source meets in one task: groups keep
-    just their first place, which is then joined back.
+    where nothing went).  A passage is any ``LEAST_WORDS`` words or more in a row,
+    within a line or across lines, whose bytes occur before: with a smaller doc_id,
+    or further up in the same text.  Each goes in its full length.  Null texts stay
+    null.  Rows with equal id and text count as one and share a fate.
+
+    Marks (see ``marks``) find the windows that may occur twice; only these are
+    compared, by 128-bit digests of their bytes.  Groups of equal windows keep just
+    their first place, which goes back to its own text, so neither a frequent
+    passage nor a frequent source meets in one task.
     """
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     docs = docs.drop("cut_spans")
     key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     slim = docs.select(F.col("doc_id").cast("bigint"), key.alias("key"), "text")
-    table = slim.select("key", "text").mapInArrow(chunk_table, "key bigint, start bigint, end bigint, hash bigint")
-    table = scratch.keep(table.distinct(), "chunks")
-    often = table.groupBy("hash").agg(F.count("key").alias("n")).where("n > 1")
-    spans = table.join(often, "hash").groupBy("key").agg(F.collect_list(F.struct("start", "end", "hash")).alias("spans"))
-    texts = slim.join(spans, "key").select("doc_id", "key", "text", "spans")
-    texts = texts.mapInArrow(chunk_texts, "doc_id bigint, key bigint, start bigint, end bigint, hash bigint, chunk binary")
-    texts = scratch.keep(texts, "texts")
-    place = F.struct("doc_id", "key", "start")
-    first = texts.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
-    cuts = texts.join(first, ["hash", "chunk"]).where(~place.eqNullSafe(F.col("first"))).select("key", "start", "end").distinct()
-    cuts = cuts.groupBy(F.col("key").alias("cut_key")).agg(F.collect_list(F.struct("start", "end")).alias("cut_spans"))
-    cuts = scratch.keep(cuts, "cuts")
-    joined = docs.join(cuts, key == F.col("cut_key"), "left").select(*(docs[c] for c in docs.columns), "cut_spans")
-    return joined.mapInArrow(cutter(docs.columns.index("text"), len(docs.columns)), T.StructType(joined.schema.fields))
+    table = scratch.keep(slim.select("key", "text").mapInArrow(mark_table, "key bigint, mark bigint, at int, n int"), "marks")
+    often = table.groupBy("mark").agg(F.count("key").alias("places")).where("places > 1")
+    spans = table.join(often, "mark").groupBy("key").agg(F.collect_set(F.struct("at", "n")).alias("spans"))
+    spans = scratch.keep(spans, "spans")
+    windows = slim.join(spans, "key").select("doc_id", "key", "text", "spans")
+    windows = windows.mapInArrow(window_table, "doc_id bigint, key bigint, at int, high bigint, low bigint")
+    first = windows.groupBy("high", "low").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"))
+    own = first.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.at").alias("own"))
+    found = scratch.keep(spans.join(own, "key", "left").withColumnRenamed("key", "cut_key"), "own")
+    joined = docs.join(found, key == F.col("cut_key"), "left").select(*(docs[c] for c in docs.columns), "spans", "own")
+    return joined.mapInArrow(cutter(docs.columns.index("text")), T.StructType([*docs.schema.fields, T.StructField("cut_spans", CUTS)]))
