@@ -1,4 +1,4 @@
-"""Text probability by deleted interpolation of word n-grams."""
+"""Text probability by deleted interpolation of word pairs and words."""
 
 from __future__ import annotations
 
@@ -11,84 +11,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .scratch import Scratch
-from .text import WordHasher
+from .text import WordHasher, mix
 
 FREQUENT = 1 << 17
-CONTEXTS = 1 << 11
 BUCKETS = 32
 SMOOTHING = 0.1
+ASIDE = 10
+RUN = 1 << 20
+END = np.uint64(0)
+FACTOR = np.uint64(0xD6E8FEB86659FD93)
+SIDES = ("fitted", "tuned", "held")
 
 
-def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, held_out) -> hash and counts of the distinct words of each run of texts."""
-    hasher = WordHasher()
-    for batch in batches:
-        held = batch.column(1).to_numpy(zero_copy_only=False)
-        for side in (False, True):
-            for _, _, hashes in hasher(batch.column(0).filter(pa.array(held == side))):
-                distinct, times = np.unique(hashes, return_counts=True)
-                zero = np.zeros(len(distinct), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(distinct.view(np.int64)), *map(pa.array, (zero, times) if side else (times, zero))],
-                    ["hash", "trained", "held"],
-                )
+def with_ends(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word before and word of every token, with an end after each text and before its first word."""
+    now = np.insert(words, np.cumsum(counts), END)
+    return np.append(END, now[:-1]), now
 
 
-def places(hashes: np.ndarray, found: np.ndarray, other: int) -> np.ndarray:
-    """Place of each found hash in the sorted ``hashes``, ``other`` where it isn't there."""
-    if not len(hashes):
-        return np.full(len(found), other)
-    at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-    return np.where(hashes[at] == found, at, other)
+def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text, side) -> each distinct word pair of a long run of texts and its count on each of the ``SIDES``."""
 
+    def counted(runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        before, word, side = map(np.concatenate, zip(*runs))
+        order = np.lexsort((word, before))
+        before, word, side = before[order], word[order], side[order]
+        first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+        times = [np.add.reduceat((side == k).astype(np.int64), first) for k in range(len(SIDES))]
+        return pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in (before, word)), *map(pa.array, times)], ["before", "word", *SIDES])
 
-def with_ends(classes: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Class before and class of every token, with an end after each text and before its first word."""
-    now = np.insert(classes, np.cumsum(counts), end)
-    return np.append(end, now[:-1]), now
+    hasher, runs, size = WordHasher(), [], 0
+    for batch in batches:
+        sides = batch.column(1).to_numpy()
+        for row, counts, words in hasher(batch.column(0)):
+            runs.append((*with_ends(words, counts), np.repeat(sides[row : row + len(counts)], counts + 1)))
+            size += len(runs[-1][0])
+            if size >= RUN:
+                yield counted(runs)
+                runs, size = [], 0
+    if runs:
+        yield counted(runs)
 
 
-def pair_counts(contexts: np.ndarray):
-    """Arrow function (text, held_out) -> count of each pair of neighbouring classes in a task's texts."""
-    rare, end = len(contexts), len(contexts) + 1
+def pair_weights(bucket: np.ndarray, ratio: np.ndarray, count: np.ndarray, rounds: int = 20) -> np.ndarray:
+    """Share of the pair estimate in the mixture for each bucket of contexts, by expectation maximisation.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(), np.zeros((2, (end + 1) ** 2), np.int32)
-        for batch in batches:
-            held = batch.column(1).to_numpy(zero_copy_only=False)
-            for row, counts, hashes in hasher(batch.column(0)):
-                before, now = with_ends(places(contexts, hashes.view(np.int64), rare), counts, end)
-                side = np.repeat(held[row : row + len(counts)], counts + 1)
-                for apart in (0, 1):
-                    cells, times = np.unique((before * (end + 1) + now)[side == apart], return_counts=True)
-                    total[apart, cells] += times.astype(np.int32)
-        for apart in (0, 1):
-            cells = np.flatnonzero(total[apart])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(cells), apart)), pa.array(cells), pa.array(total[apart, cells].astype(np.int64))], ["apart", "cell", "n"])
-
-    return count
-
-
-def interpolate(trained: np.ndarray, held: np.ndarray, lower: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """log10 of the chance of each class after each class.
-
-    The maximum-likelihood estimate of a context is mixed with ``lower``, the chance
-    without a context.  Contexts share a weight by the size of their count (powers
-    of two); expectation maximisation finds the weights that suit the held-out
-    counts.  A context that training never saw leaves all to ``lower``.
+    ``ratio`` is the pair estimate divided by the chance of the word alone.
     """
-    total = trained.sum(1)
-    own = trained / np.maximum(total, 1)[:, None]
-    bucket = np.minimum(np.log2(total + 1).astype(int), BUCKETS - 1)
-    context, word = np.nonzero(held)
-    count, group, high, low = held[context, word], bucket[context], own[context, word], lower[word]
-    weight, every = np.full(BUCKETS, 0.5), np.bincount(group, count, BUCKETS)
+    weight, every = np.full(BUCKETS, 0.5), np.bincount(bucket, count, BUCKETS)
     for _ in range(rounds):
-        share = weight[group] * high
-        weight = (np.bincount(group, count * share / (share + (1 - weight[group]) * low), BUCKETS) + 0.5) / (every + 1)
-    weight = np.where(total > 0, weight[bucket], 0.0)[:, None]
-    return np.log10(weight * own + (1 - weight) * lower).astype(np.float32)
+        share = weight[bucket] * ratio
+        weight = (np.bincount(bucket, count * share / (share + 1 - weight[bucket]), BUCKETS) + 0.5) / (every + 1)
+    return weight
+
+
+def scorer(common: dict[str, np.ndarray]):
+    """Arrow function (doc_id, text, held_out) -> sums over the ``common`` pairs of each text, and its other pairs."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        join = lambda before, word: mix(before * FACTOR + word)
+        known = join(common["before"], common["word"])
+        order = np.argsort(known)
+        known, table = known[order], {name: values[order] for name, values in common.items()}
+        for batch in batches:
+            for row, counts, words in hasher(batch.column(1)):
+                n, (before, word) = len(counts), with_ends(words, counts)
+                owner, hit, at = np.repeat(np.arange(n), counts + 1), np.zeros(len(word), bool), np.zeros(len(word), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, join(before, word)), len(known) - 1)
+                    hit = (table["before"][at] == before) & (table["word"][at] == word)
+                sums = [np.bincount(owner[hit], table[name][at[hit]], n) for name in ("known", "base", "model")]
+                ends = pa.array(np.append(0, np.cumsum(np.bincount(owner[~hit], minlength=n))).astype(np.int32))
+                others = [pa.ListArray.from_arrays(ends, pa.array(x[~hit].view(np.int64))) for x in (before, word)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, n), batch.column(2).slice(row, n), pa.array(counts.astype(np.int64) + 1), *map(pa.array, sums), *others],
+                    ["doc_id", "held_out", "n_tokens", "known", "base", "model", "before", "word"])
+
+    return score
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -100,74 +100,66 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     (tokens that training has), train_tokens, base_score (add-0.1 word counts) and
     score, both log10 probabilities.
 
-    The vocabulary is that of training plus one unknown word, whose chance is its
-    share of the held-out tokens.  Word pairs, words and the unknown are mixed by
-    weights learned on held-out counts (see ``interpolate``).  In pairs, words that
-    make up less than 1 / CONTEXTS of all tokens form one class, within which each
-    has its chance as a single word; so pairs need CONTEXTS squared counts at most.
+    Every word pair of the training rows has its own estimate, which is mixed with
+    the chance of the word alone.  One in ``ASIDE`` training rows is set aside to
+    learn the weights of the mixture, by the size of the context's count, and the
+    chance of an unknown word; then all training rows are counted.  Held-out rows
+    are only scored.
 
-    All words are counted.  Those that make up more than 1 / FREQUENT of all
-    tokens, fewer than FREQUENT by that definition, go to every task; only rare
-    words travel to the count table, so no frequent word gathers in one place.
+    Pairs and words that make up more than 1 / FREQUENT of all tokens, fewer than
+    FREQUENT by that definition, go to every task; only the others travel to the
+    count tables, so no frequent one gathers in one place.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counted = docs.select("text", "held_out").mapInArrow(word_counts, "hash bigint, trained bigint, held bigint")
-    words = scratch.keep(counted.groupBy("hash").agg(F.sum("trained").alias("trained"), F.sum("held").alias("held")), "words")
-    ends, held_ends = docs.agg(F.count_if(~F.col("held_out")), F.count_if(F.col("held_out"))).first()
-    trained, held = F.col("trained"), F.col("held")
-    known, tokens, held_tokens, new = (x or 0 for x in words.agg(F.count_if(trained > 0), F.sum(trained), F.sum(held), F.sum(F.when(trained == 0, held))).first())
-    total, kinds = tokens + ends, known + (ends > 0)
-    unknown = (new + 0.5) / (held_tokens + held_ends + 1)
-
+    aside = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ASIDE)) == 0
+    sided = docs.select("text", F.when(F.col("held_out"), 2).when(aside, 1).otherwise(0).alias("side"))
+    sums = [F.sum(side).alias(side) for side in SIDES]
+    pairs = sided.mapInArrow(pair_counts, "before bigint, word bigint, fitted bigint, tuned bigint, held bigint")
+    pairs = scratch.keep(pairs.groupBy("before", "word").agg(*sums), "pairs")
+    words = scratch.keep(pairs.groupBy("word").agg(*sums), "words")
+
+    fitted, tuned, trained = F.col("fitted"), F.col("tuned"), F.col("fitted") + F.col("tuned")
+    fit_total, tune_total, held_total, kinds, new = (x or 0 for x in words.agg(*sums, F.count_if(trained > 0), F.sum(F.when(fitted == 0, tuned))).first())
+    total, every = fit_total + tune_total, fit_total + tune_total + held_total
+    unknown = (new + 0.5) / (tune_total + 1)
     spread = math.log10(total + SMOOTHING * (kinds + 1))
-    chance = F.when(trained > 0, (1 - unknown) * trained / max(total, 1)).otherwise(unknown)
-    table = words.select(
-        "hash", (trained > 0).cast("int").alias("known"), (F.log10(trained + SMOOTHING) - spread).alias("base"), F.log10(chance).alias("model"), "trained", "held")
-    every = tokens + held_tokens
-    frequent = table.where((trained + held) * FREQUENT > every).toPandas().sort_values("hash")
-    hashes, values = frequent["hash"].to_numpy(), [frequent[c].to_numpy(float) for c in ("known", "base", "model")]
-    contexts = hashes[(frequent["trained"] * CONTEXTS > total).to_numpy(bool)]
-    chances = 10.0 ** values[2][places(hashes, contexts, 0)] if len(contexts) else np.zeros(0)
-    end_chance = (1 - unknown) * max(ends, SMOOTHING) / max(total, 1)
-    rare_chance = max(1 - chances.sum() - end_chance, 1e-12)
-
-    width = len(contexts) + 2
-    cells = docs.select("text", "held_out").mapInArrow(pair_counts(contexts), "apart bigint, cell bigint, n bigint")
-    cells = cells.groupBy("apart", "cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, width * width))
-    counts[cells["apart"].to_numpy(int), cells["cell"].to_numpy(int)] = cells["n"]
-    pairs = interpolate(*counts.reshape(2, width, width), np.concatenate((chances, [rare_chance, end_chance])))
-    within = math.log10(rare_chance)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        inner = places(contexts, hashes, width - 2)
-        single = np.where(inner == width - 2, values[2] - within, 0.0)
-        for batch in batches:
-            for row, sizes, found in hasher(batch.column(1)):
-                n, found = len(sizes), found.view(np.int64)
-                owner, at = np.repeat(np.arange(n), sizes), places(hashes, found, -1)
-                hit, classes = at >= 0, np.append(inner, width - 2)[at]
-                before, now = with_ends(classes, sizes, width - 1)
-                sums = [np.bincount(owner[hit], v[at[hit]], n) for v in (*values[:2], single)]
-                sums[2] += np.bincount(np.repeat(np.arange(n), sizes + 1), pairs[before, now], n)
-                rare = np.append(0, np.cumsum(np.bincount(owner[~hit], minlength=n))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), batch.column(2).slice(row, n), pa.array(sizes.astype(np.int64)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(rare), pa.array(found[~hit]))],
-                    ["doc_id", "held_out", "words", "known", "base", "model", "rare"],
-                )
+    often = (trained + F.col("held")) * FREQUENT > every
+
+    def looked_up(table: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the counts of the word in ``column``: ``name``_fitted and ``name``_trained."""
+        counts = words.select(F.col("word").alias(column), fitted.alias(f"{name}_fitted"), trained.alias(f"{name}_trained"), often.alias("often"))
+        common, rare = F.broadcast(counts.where("often").drop("often")), counts.where("NOT often").drop("often")
+        return table.join(common, column).unionByName(table.join(common, column, "left_anti").join(rare, column))
+
+    def chances(side: str, all_tokens: int) -> tuple[Column, Column, Column]:
+        """Bucket of the context, estimate of the pair and chance of the word alone, by the counts of one side."""
+        context, word = F.col(f"context_{side}"), F.col(f"own_{side}")
+        bucket = F.least(F.floor(F.log2(context + 1)), F.lit(BUCKETS - 1)).cast("int")
+        return bucket, F.col(side) / F.greatest(context, F.lit(1)), F.when(word > 0, (1 - unknown) * word / max(all_tokens, 1)).otherwise(unknown)
+
+    bucket, high, low = chances("fitted", fit_total)
+    apart = looked_up(looked_up(pairs.where("tuned > 0"), "before", "context"), "word", "own").where("context_fitted > 0")
+    steps = F.when(high > 0, F.round(8 * F.log2(high / low)))
+    apart = apart.groupBy(bucket.alias("bucket"), steps.alias("steps")).agg(F.sum("tuned").alias("n")).toPandas()
+    ratio = np.nan_to_num(np.exp2(apart["steps"].to_numpy(float) / 8), nan=0.0)
+    weights = pair_weights(apart["bucket"].to_numpy(int), ratio, apart["n"].to_numpy(float))
+
+    bucket, high, low = chances("trained", total)
+    weight = F.when(F.col("context_trained") > 0, F.get(F.array(*map(F.lit, weights.tolist())), bucket)).otherwise(0.0)
+    table = looked_up(looked_up(pairs.withColumn("trained", trained), "before", "context"), "word", "own").select(
+        "before", "word", (F.col("own_trained") > 0).cast("int").alias("known"), (F.log10(F.col("own_trained") + SMOOTHING) - spread).alias("base"),
+        F.log10(weight * high + (1 - weight) * low).alias("model"), often.alias("often"))
+    common = table.where("often").toPandas()
+    common = {c: common[c].to_numpy(np.int64).view(np.uint64) if c in ("before", "word") else common[c].to_numpy(float) for c in ("before", "word", "known", "base", "model")}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", "held_out").mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, words bigint, known double, base double, model double, rare array<bigint>")
+        scorer(common), f"doc_id {kind}, held_out boolean, n_tokens bigint, known double, base double, model double, before array<bigint>, word array<bigint>")
     rows = scratch.keep(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
-    rare = rows.select("row", F.explode("rare").alias("hash")).join(table, "hash")
-    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base")), F.sum(F.col("model") - within).alias("rare_model"))
-    rows = rows.drop("rare").join(rare, "row", "left")
-    plus = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
-    return rows.select(
-        "doc_id", "held_out", (F.col("words") + 1).alias("n_tokens"), (plus("known") + int(ends > 0)).cast("bigint").alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (plus("base") + math.log10(ends + SMOOTHING) - spread).alias("base_score"), plus("model").alias("score"),
-    )
+    others = rows.select("row", F.inline(F.arrays_zip("before", "word"))).join(table.where("NOT often"), ["before", "word"])
+    others = others.groupBy("row").agg(*(F.sum(c).alias(f"other_{c}") for c in ("known", "base", "model")))
+    plus = lambda c: F.col(c) + F.coalesce(f"other_{c}", F.lit(0))
+    return rows.drop("before", "word").join(others, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", plus("known").cast("bigint").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        plus("base").alias("base_score"), plus("model").alias("score"))
