@@ -69,7 +69,8 @@ def source_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
 
     The random number comes from the key and ``seed``, so reruns agree and rows
     with equal id and text share a fate.  Ranks are cut into bins whose sums find
-    the place where a source's sample ends, so no task sorts a whole source.
+    the place where a source's sample ends, so no task sorts a whole source.  A
+    source without a rest has only certain copies and is not ranked.
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -85,6 +86,9 @@ def source_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
     targets = targets.withColumn("rest", F.col("target") - F.col("certain") * F.col("source_size"))
     units = slim.groupBy("source", "key", "size").agg(F.count("key").alias("rows")).withColumnRenamed("source", "own")
     units = units.join(targets, F.col("own").eqNullSafe(F.col("source"))).drop("own")
+    sampled = F.col("rest") > 0
+    certain = units.where(~sampled).withColumn("copies", F.col("certain"))
+    units = units.where(sampled)
     odds = lambda p: p / (1 - p)
     chance = F.col("rest") / F.greatest("source_size", F.lit(1)) * F.sqrt(F.greatest("size", F.lit(1))) / F.coalesce("root", F.lit(1.0))
     random = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
@@ -100,7 +104,7 @@ def source_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
     inside = Window.partitionBy("source", "bin").orderBy("rank", "key").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("below") + F.coalesce(F.sum(mass).over(inside), F.lit(0))
     units = units.withColumn("copies", F.col("certain") + F.when(before + mass / 2 < F.col("rest"), 1).otherwise(0))
-    chosen = units.select("key", "source_size", "target", "copies")
+    chosen = units.unionByName(certain, allowMissingColumns=True).select("key", "source_size", "target", "copies")
     return slim.join(chosen.dropDuplicates(["key"]), "key").select(
         "key", "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
