@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .alignment import align_tokens
 from .bpe import token_digests
 from .embeddings import near_duplicate_vectors
+from .html import main_text
 from .language_model import score_texts
 from .lines import without_repeated_lines
 from .minhash import near_duplicates
@@ -93,3 +95,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Exact top five by inner product for every fiftieth vector."""
     vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
     return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in each text, with a digest of the groups."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        found = align_tokens(table(spark, folder, "documents"), tokenizer_file(spark, name="byte_bpe_50k.json"), f.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, and its length in code points."""
+    return main_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated")
