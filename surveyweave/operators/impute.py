@@ -230,77 +230,6 @@ MODE_COLS = ["roof", "wall", "floor", "water", "toilet", "fuel"]
 NEIGHBOUR_COLS = ["head_age", "head_age_sq", "head_edu_level", "rooms", "housing_score"]
 
 
-def null_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    """NULL count per column in one aggregate action."""
-    if not columns:
-        return {}
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    return {c: int(row[c]) for c in columns}
-
-
-def full_imputation(df: DataFrame, knn: bool = True, flags_first: bool = False, cut=None):
-    """The survey's seven imputation steps; returns (imputed frame, step log DataFrame).
-
-    1 coverage zero-fill, 2 missing flags, 3 cross-wave donors for wave 2,
-    4 (wave, region) group medians, 5 settlement modes for dwelling codes,
-    6 nearest-neighbour fill of the remaining continuous gaps, 7 global
-    medians of every numeric column.  With ``flags_first=False`` the flags
-    step runs after the zero-fill (so it finds nothing to flag, the survey's
-    own order); ``True`` flags first as documented.  ``cut`` (a function
-    DataFrame -> DataFrame) materialises intermediate results to keep plans
-    short; by default a reliable checkpoint.
-    """
-    from ..functions.frames import cut_lineage
-    from .profile import numeric_columns
-
-    cut = cut or cut_lineage
-    spark = df.sparkSession
-    numeric = [c for c in numeric_columns(df) if c not in ("wave", "cons_quint")]
-    log: list[tuple] = []
-    before = null_counts(df, numeric)
-
-    def record(step: str, frame: DataFrame, cols: list[str]):
-        nonlocal before
-        after = null_counts(frame, numeric)
-        for c in cols:
-            if c in after:
-                log.append((step, c, before.get(c, 0) - after[c], after[c]))
-        before = after
-
-    out = df
-    if flags_first:
-        out = flag_and_fill(out, [c for c in FLAG_COLS if c in out.columns])
-        out = constant_fill(out, [c for c in COVERAGE_COLS if c in out.columns])
-    else:
-        out = constant_fill(out, [c for c in COVERAGE_COLS if c in out.columns])
-        out = flag_and_fill(out, [c for c in FLAG_COLS if c in out.columns])
-    numeric = [c for c in numeric_columns(out) if c not in ("wave", "cons_quint")]
-    record("1-2 coverage fill and flags", out, COVERAGE_COLS)
-    if "hh_avg_weeks_worked" in out.columns:
-        out = donor_fill(out, [c for c in DONOR_COLS if c in out.columns], 2, [1, 3], ["region", "settlement"],
-                         zero_cols=("hh_avg_weeks_worked",))
-    out = cut(out)
-    record("3 cross-wave donors", out, DONOR_COLS + ["hh_avg_weeks_worked"])
-    for c in GROUP_MEDIAN_COLS:
-        if c in out.columns:
-            out = hierarchical_median_fill(out, c, [["wave", "region"]])
-    record("4 group medians", out, GROUP_MEDIAN_COLS)
-    out = mode_fill(out, [c for c in MODE_COLS if c in out.columns], "settlement")
-    out = cut(out)
-    record("5 settlement modes", out, MODE_COLS)
-    if knn:
-        from .neighbours import knn_fill
-        cols = [c for c in NEIGHBOUR_COLS if c in out.columns]
-        out = cut(knn_fill(out, cols, k=5))
-        record("6 nearest neighbours", out, cols)
-    remaining = [c for c, n in before.items() if n > 0]
-    if remaining:
-        out = fit_fill(out, remaining, "median").transform(out)
-    record("7 global medians", out, remaining)
-    log_df = spark.createDataFrame(log, "step string, column_name string, filled long, remaining long")
-    return out, log_df
-
-
 def iterative_fill(df: DataFrame, columns: list[str], rounds: int = 10, n_trees: int = 50, seed: int = 42,
                    tol: float = 1e-3, key: list[str] | None = None) -> DataFrame:
     """Chained-equation imputation: each incomplete column predicted from the others by a forest.

@@ -1,9 +1,8 @@
 """Quintile classifiers on encoded feature arrays.
 
-Built-in ``pyspark.ml`` estimators cover logistic regression, trees,
-forests, naive Bayes, boosting (one-vs-rest) and linear SVMs (on random
+Built-in ``pyspark.ml`` estimators cover logistic regression, trees, naive Bayes, boosting (one-vs-rest) and linear SVMs (on random
 Fourier features, a published approximation of the radial kernel).  The
-k-nearest-neighbour vote uses the exact neighbour join and AdaBoost (SAMME)
+forest is a table of nodes (:mod:`.forest`), the k-nearest-neighbour vote uses the exact neighbour join and AdaBoost (SAMME)
 is a loop of weighted decision stumps.  Labels are fitted as 0..4 and always
 decoded back to quintiles 1..5.
 """
@@ -22,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.frames import cut_lineage
-from .encode import class_weights
+from .encode import KEY, class_weights
+from .forest import Forest, Growth, grow_forests
 
 MODEL_NAMES = ["logistic", "tree", "forest", "knn", "naive_bayes", "boosted", "adaboost", "svm"]
 N_CLASSES = 5
@@ -54,6 +54,11 @@ def prepare(df: DataFrame, label: str = "cons_quint", features: str = "features"
     return out
 
 
+def forest_rows(df: DataFrame, label: str = "cons_quint") -> DataFrame:
+    """The columns that forests learn from, and all others but the features' sources."""
+    return df.withColumn("id", F.xxhash64(*KEY)).withColumn("label", (F.col(label) - 1).cast("int"))
+
+
 @dataclass
 class FittedModel:
     name: str
@@ -67,6 +72,9 @@ class FittedModel:
             return _knn_predict(self, df)
         if self.name == "adaboost":
             return _ada_predict(self, df)
+        if self.name == "forest":
+            best = F.array_position("probs", F.array_max("probs")).cast("int")
+            return df.withColumn("probs", self.model.probabilities(F.col("features"))).withColumn("pred_quintile", best)
         x = df if "fv" in df.columns else df.withColumn("fv", array_to_vector(F.col("features")))
         if self.name == "svm":
             x = _rff(x, self.extra["W"], self.extra["b"])
@@ -85,7 +93,9 @@ class FittedModel:
 
     def save(self, spark, path: str) -> None:
         meta = {"name": self.name, "params": self.params}
-        if self.name in ("knn", "adaboost"):
+        if self.name == "forest":
+            self.extra["trees"].write.mode("errorifexists").parquet(f"{path}/trees")
+        elif self.name in ("knn", "adaboost"):
             if self.name == "knn":
                 self.extra["train"].write.mode("errorifexists").parquet(f"{path}/train")
             else:
@@ -102,7 +112,9 @@ class FittedModel:
     def importances(self, names: list[str]) -> list[tuple[str, float]]:
         """Impurity importances of tree models, or mean |coefficient| over classes of linear ones."""
         m = self.model
-        if hasattr(m, "featureImportances"):
+        if self.name == "forest":
+            imp = m.importances(len(names))
+        elif hasattr(m, "featureImportances"):
             imp = m.featureImportances.toArray()
         elif hasattr(m, "coefficientMatrix"):
             imp = np.abs(m.coefficientMatrix.toArray()).mean(axis=0)
@@ -116,12 +128,15 @@ def load_model(spark, path: str) -> FittedModel:
     name = meta["name"]
     if name == "knn":
         return FittedModel(name, meta["params"], extra={"train": spark.read.parquet(f"{path}/train")})
+    if name == "forest":
+        trees = spark.read.parquet(f"{path}/trees")
+        return FittedModel(name, meta["params"], Forest(trees), {"trees": trees})
     if name == "adaboost":
         n = len(meta["alphas"])
         stumps = [C.DecisionTreeClassificationModel.load(f"{path}/stump_{i:04d}") for i in range(n)]
         return FittedModel(name, meta["params"], extra={"stumps": stumps, "alphas": meta["alphas"]})
     loaders = {"logistic": C.LogisticRegressionModel, "tree": C.DecisionTreeClassificationModel,
-               "forest": C.RandomForestClassificationModel, "naive_bayes": C.NaiveBayesModel,
+               "naive_bayes": C.NaiveBayesModel,
                "boosted": C.OneVsRestModel, "svm": C.OneVsRestModel}
     model = loaders[name].load(f"{path}/model")
     extra = {"W": np.array(meta["W"]), "b": np.array(meta["b"])} if name == "svm" else {}
@@ -134,6 +149,10 @@ def fit(name: str, train: DataFrame, params: dict | None = None, seed: int = 42,
     if name not in DEFAULTS:
         raise UnknownModelError(f"unknown model '{name}'; choose one of {MODEL_NAMES}")
     p = {**DEFAULTS[name], **(params or {})}
+    if name == "forest":
+        growth = Growth(p["n_trees"], p["max_depth"], p["min_leaf"])
+        trees = cut_lineage(grow_forests(forest_rows(train, label).withColumn("forest", F.lit(0)), {0: growth}, seed))
+        return FittedModel(name, p, Forest(trees), {"trees": trees})
     weights = class_weights(train, label)
     data = prepare(train, label, weights=weights)
     common = {"featuresCol": "fv", "labelCol": "label_idx"}
@@ -142,9 +161,6 @@ def fit(name: str, train: DataFrame, params: dict | None = None, seed: int = 42,
     elif name == "tree":
         est = C.DecisionTreeClassifier(maxDepth=p["max_depth"], minInstancesPerNode=p["min_leaf"], weightCol="w",
                                        seed=seed, **common)
-    elif name == "forest":
-        est = C.RandomForestClassifier(numTrees=p["n_trees"], maxDepth=p["max_depth"],
-                                       minInstancesPerNode=p["min_leaf"], weightCol="w", seed=seed, **common)
     elif name == "naive_bayes":
         est = C.NaiveBayes(modelType="gaussian", **common)
     elif name == "boosted":

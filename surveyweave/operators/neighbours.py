@@ -228,8 +228,8 @@ def _out_schema(queries, points, by, qkey, pkey, payload):
     return T.StructType(fields)
 
 
-def knn_fill(df: DataFrame, columns: list[str], k: int = 5, key: list[str] | None = None) -> DataFrame:
-    """Fill NULLs of ``columns`` from the mean of the k most similar rows.
+def knn_fill(df: DataFrame, columns: list[str], k: int = 5, key: list[str] | None = None, donors: DataFrame | None = None) -> DataFrame:
+    """Fill NULLs of ``columns`` from the mean of the k most similar rows of ``donors`` (by default ``df`` itself).
 
     Distance between rows a and b uses the m columns present in both:
     ``sqrt(len(columns)/m · Σ (a − b)²)`` (undefined if m = 0).  For each
@@ -245,10 +245,12 @@ def knn_fill(df: DataFrame, columns: list[str], k: int = 5, key: list[str] | Non
     bits = [F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)]
     pat = sum(bits[1:], bits[0])
     full = (1 << d) - 1
-    base = df.select(*key, *[F.col(c).cast("double").alias(c) for c in columns]).withColumn("__pat", pat)
-    base = cut_lineage(base)
-    pats = sorted(r["__pat"] for r in base.select("__pat").distinct().collect())
-    qpats = [x for x in pats if x != full]
+    patterned = lambda rows: cut_lineage(rows.select(*key, *[F.col(c).cast("double").alias(c) for c in columns]).withColumn("__pat", pat))
+    patterns = lambda rows: sorted(r["__pat"] for r in rows.select("__pat").distinct().collect())
+    base = patterned(df)
+    pool = base if donors is None else patterned(donors)
+    pats = patterns(pool)
+    qpats = [x for x in patterns(base) if x != full]
     if not qpats:
         return df
     combos = []
@@ -284,7 +286,7 @@ def knn_fill(df: DataFrame, columns: list[str], k: int = 5, key: list[str] | Non
         qx = queries.withColumn("__c", F.explode(qmap)).select(
             *key, *columns, F.col("__c.q").alias("__qpat"), F.col("__c.d").alias("__dpat"))
         qx = qx.withColumn("v", vec).select("__qpat", "__dpat", *key, "v")
-        px = base.filter(pmap.isNotNull()).withColumn("__c", F.explode(pmap)).select(
+        px = pool.filter(pmap.isNotNull()).withColumn("__c", F.explode(pmap)).select(
             *key, *columns, F.col("__c.q").alias("__qpat"), F.col("__c.d").alias("__dpat"))
         px = px.withColumn("v", vec).select(
             "__qpat", "__dpat", *key, "v", *[F.col(c).alias(f"__val_{c}") for c in columns])
@@ -303,7 +305,7 @@ def knn_fill(df: DataFrame, columns: list[str], k: int = 5, key: list[str] | Non
         fills = fills.select(*key, *[F.col(c).alias(f"__knn_{c}") for c in columns])
     else:
         fills = base.select(*key, *[F.lit(None).cast("double").alias(f"__knn_{c}") for c in columns]).limit(0)
-    means = F.broadcast(base.agg(*[F.avg(c).alias(f"__mean_{c}") for c in columns]))
+    means = F.broadcast(pool.agg(*[F.avg(c).alias(f"__mean_{c}") for c in columns]))
     out = df.join(fills, key, "left").crossJoin(means)
     out = out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.col(f"__knn_{c}"), F.col(f"__mean_{c}"))
                            for c in columns})

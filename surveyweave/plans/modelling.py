@@ -1,16 +1,17 @@
 """Modelling queries: splits, encoders, class weights, SMOTE, the quintile models and their evaluation.
 
-The model frame is the labelled household table after the seven-step
-imputation with all engineered features, split 65/15/20 by class, encoded
-with statistics of the training part only.  It is materialised once per
+The model frame is the labelled household table, split 65/15/20 by class.  The
+seven-step imputation and the encoder learn from the training part alone.  It is materialised once per
 query (a reliable checkpoint) because every fit reads it many times.
 """
 
 from __future__ import annotations
 
+import itertools
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from ..functions.frames import cut_lineage, write_snapshot
 from ..operators import encode as en
 from ..operators import evaluate as ev
 from ..operators import features as fe
+from ..operators import forest as fo
 from ..operators import models as md
 from ..operators.assemble import KEY, Household
-from ..operators.impute import full_imputation
+from ..operators.imputer import fit_imputer
 from ..operators.leakage import column_reason
 from ..session import run_dir
 from ..sources.sections import SurveySource
@@ -105,16 +107,14 @@ def smote_balance(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SE
 # --------------------------------------------------------------------------- model frame
 
 class ModelFrame:
-    """Imputed, engineered, split and encoded labelled households (materialised once)."""
+    """Labelled households, split first; gaps are then filled and features encoded by what the training part taught."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, knn: bool = True, seed: int = SEED):
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int = SEED):
         hh = _hh(spark, data_dir)
-        base = hh.full().filter(F.col("cons_quint").isNotNull())
-        imputed, self.imputation_log = full_imputation(base, knn=knn)
-        ctx = fe.region_sets(hh.src.region_codes)
-        engineered = fe.engineer_all(imputed, ctx)
-        split = en.stratified_split(engineered, "cons_quint", KEY, 0.20, 0.15, seed)
-        split = cut_lineage(split)
+        labelled = cut_lineage(hh.full().filter(F.col("cons_quint").isNotNull()))
+        split = cut_lineage(en.stratified_split(labelled, "cons_quint", KEY, 0.20, 0.15, seed))
+        self.imputer = fit_imputer(split.filter(F.col("split") == "train").drop("split"))
+        split = cut_lineage(fe.engineer_all(self.imputer.transform(split), fe.region_sets(hh.src.region_codes)))
         have = set(split.columns)
         def pick(cols):
             return [c for c in cols if c in have and column_reason(c) == "ok"]
@@ -141,16 +141,16 @@ class ModelFrame:
 _FRAMES: dict = {}
 
 
-def model_frame(spark: SparkSession, data_dir: str, knn: bool = True, seed: int = SEED) -> ModelFrame:
+def model_frame(spark: SparkSession, data_dir: str, seed: int = SEED) -> ModelFrame:
     """The model frame of ``data_dir``, built once per Spark application and reused.
 
     It is a pure function of the section tables; its data is a reliable
     checkpoint, so later queries of the same application (models, folds,
     curves, grids) start from the materialised frame instead of re-imputing.
     """
-    key = (spark.sparkContext.applicationId, data_dir, knn, seed)
+    key = (spark.sparkContext.applicationId, data_dir, seed)
     if key not in _FRAMES:
-        _FRAMES[key] = ModelFrame(spark, data_dir, knn, seed)
+        _FRAMES[key] = ModelFrame(spark, data_dir, seed)
     return _FRAMES[key]
 
 
@@ -163,6 +163,7 @@ def _model_query(spark, data_dir, name: str, params: dict | None = None) -> Data
     mf = model_frame(spark, data_dir)
     model = md.fit(name, mf.train, params, mf.seed)
     path = run_dir(spark, f"models/{name}")
+    mf.imputer.save(f"{path}/imputer")
     mf.encoder.save(spark, f"{path}/encoder")
     model.save(spark, f"{path}/model")
     pred = model.predict(mf.test)
@@ -225,20 +226,44 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, k_max: int = 20) -> DataFram
 
 # --------------------------------------------------------------------------- cross-validation family
 
-def _cv_predictions(model_name: str, folded: DataFrame, params: dict | None, seed: int, fold: int,
-                    fraction: float | None = None) -> tuple[DataFrame, DataFrame]:
-    fit_rows = folded.filter(F.col("fold") != fold)
-    if fraction is not None:
-        fit_rows = _nested_prefix(fit_rows, fraction, seed)
-    held = folded.filter(F.col("fold") == fold)
+def _cv_predictions(model_name: str, folded: DataFrame, params: dict | None, seed: int, fold: int) -> tuple[DataFrame, DataFrame]:
+    fit_rows, held = folded.filter(F.col("fold") != fold), folded.filter(F.col("fold") == fold)
     model = md.fit(model_name, fit_rows, params, seed)
     return model.predict(fit_rows), model.predict(held)
 
 
-def _nested_prefix(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """The first round(fraction · n) rows in seeded hash order: smaller sizes are subsets of larger."""
-    r = en.class_ranks(df.withColumn("__all", F.lit(0)), "__all", KEY, seed + 1)
-    return r.filter(F.col("__pos") < F.bround(F.col("__n") * fraction, 0)).drop("__pos", "__n", "__all")
+def forest_fold_scores(mf: ModelFrame, k: int, growths: list[fo.Growth], fractions: list[float] = [1.0],
+                       depths: list[int] | None = None, sizes: list[int] | None = None) -> pd.DataFrame:
+    """Weighted F1 on fitting and held-out rows of a forest for every setting, fraction of the fitting rows and fold.
+
+    All forests grow side by side.  A smaller fraction's rows are part of a larger
+    one's.  Depths and numbers of trees below the grown ones are read from the same
+    nodes.  Columns: growth and fraction (positions), fold, part, max_depth, n_trees, f1, rows.
+    """
+    folds = md.forest_rows(mf.folds(k)).select(*KEY, "fold", "id", "label", "features")
+    copies = folds.withColumn("held", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    ranked = en.class_ranks(copies.where("fold <> held").withColumn("every", F.lit(0)), "every", KEY, mf.seed + 1, by=["held"])
+    shares = F.posexplode(F.array(*map(F.lit, fractions))).alias("fraction", "share")
+    fitting = ranked.select("*", shares).where(F.col("__pos") < F.bround(F.col("__n") * F.col("share"), 0))
+    held = copies.where("fold = held").select("*", shares)
+    columns = ["held", "fraction", "id", "label", "features"]
+    rows = fitting.select(F.lit("train").alias("part"), *columns).unionByName(held.select(F.lit("held").alias("part"), *columns))
+    rows = rows.withColumn("growth", F.explode(F.sequence(F.lit(0), F.lit(len(growths) - 1))))
+    number = (F.col("growth") * len(fractions) + F.col("fraction")) * k + F.col("held") - 1
+    rows = cut_lineage(rows.select(number.cast("int").alias("forest"), "part", "id", "label", "features"))
+    settings = {i: growth for i, growth in enumerate(growth for growth in growths for _ in range(k * len(fractions)))}
+    trees = cut_lineage(fo.grow_forests(rows.where("part = 'train'"), settings, mf.seed))
+    depths, sizes = depths or sorted({g.max_depth for g in growths}), sizes or sorted({g.n_trees for g in growths})
+    # a row per forest, part, depth and size
+    found = fo.weighted_f1_of(fo.count_predictions(rows, trees, depths, sizes), ["forest", "part", "max_depth", "n_trees"]).toPandas()
+    found["fold"] = found.forest % k + 1
+    found["fraction"], found["growth"] = found.forest // k % len(fractions), found.forest // k // len(fractions)
+    return found
+
+
+def _train_and_held(scores: pd.DataFrame) -> tuple[float, float, float, float]:
+    """Mean and population deviation over folds of the F1 on fitting rows, then on held-out rows."""
+    return tuple(float(x) for part in ("train", "held") for f1 in [scores.f1[scores.part == part]] for x in (f1.mean(), f1.std(ddof=0)))
 
 
 def _parallel(tasks, workers: int = 4):
@@ -283,41 +308,20 @@ def _pop_std(xs):
 LEARNING_SIZES = [round(0.1 + 0.1 * i, 1) for i in range(10)]
 
 
-def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, params: dict | None = None) -> DataFrame:
-    mf = model_frame(spark, data_dir)
-    folded = mf.folds(k)
-
-    def one(size, f):
-        tr, te = _cv_predictions("forest", folded, params, mf.seed, f, size)
-        return size, f, tr.count(), weighted_f1(tr), weighted_f1(te)
-
-    res = _parallel([lambda s=s, f=f: one(s, f) for s in LEARNING_SIZES for f in range(1, k + 1)])
-    rows = []
-    for s in LEARNING_SIZES:
-        rs = [r for r in res if r[0] == s]
-        n_train = int(round(sum(r[2] for r in rs) / len(rs)))
-        tr, va = [r[3] for r in rs], [r[4] for r in rs]
-        rows.append((n_train, sum(tr) / len(tr), _pop_std(tr), sum(va) / len(va), _pop_std(va)))
+def learning_curve(spark: SparkSession, data_dir: str, k: int = 5, growth: fo.Growth = fo.Growth()) -> DataFrame:
+    """Weighted F1 of the forest on fitting and held-out rows as the number of fitting rows grows."""
+    found = forest_fold_scores(model_frame(spark, data_dir), k, [growth], LEARNING_SIZES)
+    rows = [(round(float(part.rows[part.part == "train"].mean())), *_train_and_held(part)) for _, part in found.groupby("fraction")]
     return spark.createDataFrame(rows, "n_train long, train_mean double, train_std double, val_mean double, val_std double")
 
 
 VALIDATION_DEPTHS = [3, 5, 7, 10, 12, 15, 20]
 
 
-def validation_curve(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    mf = model_frame(spark, data_dir)
-    folded = mf.folds(k)
-
-    def one(depth, f):
-        tr, te = _cv_predictions("forest", folded, {"max_depth": depth}, mf.seed, f)
-        return depth, weighted_f1(tr), weighted_f1(te)
-
-    res = _parallel([lambda d=d, f=f: one(d, f) for d in VALIDATION_DEPTHS for f in range(1, k + 1)])
-    rows = []
-    for d in VALIDATION_DEPTHS:
-        tr = [r[1] for r in res if r[0] == d]
-        va = [r[2] for r in res if r[0] == d]
-        rows.append((d, sum(tr) / len(tr), _pop_std(tr), sum(va) / len(va), _pop_std(va)))
+def validation_curve(spark: SparkSession, data_dir: str, k: int = 5, n_trees: int = 300) -> DataFrame:
+    """Weighted F1 of the forest on fitting and held-out rows for each depth limit, from one forest per fold."""
+    found = forest_fold_scores(model_frame(spark, data_dir), k, [fo.Growth(n_trees, max(VALIDATION_DEPTHS))], depths=VALIDATION_DEPTHS)
+    rows = [(int(depth), *_train_and_held(part)) for depth, part in found.groupby("max_depth")]
     return spark.createDataFrame(rows, "max_depth int, train_mean double, train_std double, val_mean double, val_std double")
 
 
@@ -349,20 +353,24 @@ GRIDS = {
 
 def tune_forest(spark: SparkSession, data_dir: str, model: str = "forest", k: int = 3) -> DataFrame:
     """Grid search by k-fold weighted F1 on the training part; ranked grid (ties share the smallest rank)."""
-    import itertools
     if model not in GRIDS:
         raise md.UnknownModelError(f"no grid for model '{model}'; choose one of {sorted(GRIDS)}")
-    mf = model_frame(spark, data_dir)
-    folded = mf.folds(k)
-    grid = GRIDS[model]
+    mf, grid = model_frame(spark, data_dir), GRIDS[model]
     names = list(grid)
-    points = [dict(zip(names, vals)) for vals in itertools.product(*grid.values())]
-    res = _parallel([lambda p=p, f=f: (tuple(p.values()), weighted_f1(_cv_predictions(model, folded, p, mf.seed, f)[1]))
-                     for p in points for f in range(1, k + 1)])
-    rows = []
-    for p in points:
-        sc = [s for key, s in res if key == tuple(p.values())]
-        rows.append((*[int(p.get(n, 0)) if n != "rate" else p[n] for n in names], sum(sc) / len(sc), _pop_std(sc)))
+    if model == "forest":
+        growths = [fo.Growth(max(grid["n_trees"]), max(grid["max_depth"]), leaf) for leaf in grid["min_leaf"]]
+        found = forest_fold_scores(mf, k, growths, depths=grid["max_depth"], sizes=grid["n_trees"])
+        parts = found[found.part == "held"].groupby(["n_trees", "max_depth", "growth"]).f1
+        rows = [(int(n), int(depth), grid["min_leaf"][leaf], float(f1.mean()), float(f1.std(ddof=0))) for (n, depth, leaf), f1 in parts]
+    else:
+        folded = mf.folds(k)
+        points = [dict(zip(names, vals)) for vals in itertools.product(*grid.values())]
+        res = _parallel([lambda p=p, f=f: (tuple(p.values()), weighted_f1(_cv_predictions(model, folded, p, mf.seed, f)[1]))
+                         for p in points for f in range(1, k + 1)])
+        rows = []
+        for p in points:
+            sc = [s for key, s in res if key == tuple(p.values())]
+            rows.append((*p.values(), sum(sc) / len(sc), _pop_std(sc)))
     cols = ", ".join(f"{n} {'double' if n == 'rate' else 'int'}" for n in names)
     out = spark.createDataFrame(rows, f"{cols}, mean_f1 double, std_f1 double")
     # One row per grid point: ranking over a short table.

@@ -1,8 +1,8 @@
 """The saved household table: one version per wave, rewritten only where its rows changed.
 
 ``<folder>/rows/version=N/wave=W`` holds the rows of one save.  ``<folder>/log``
-lists which version of each wave is current, with a digest of its rows; it is
-written last, so a save that fails half-way leaves the earlier table as it was.
+lists which version of each wave is current, with a digest of its rows and its
+state (``assembled`` or ``cleaned``); it is written last, so a save that fails half-way leaves the earlier table as it was.
 A wave is the unit of change because housing scores are normalised within it:
 one new submission can alter any row of its wave, and none of another.
 """
@@ -13,7 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG = "wave int, version int, rows bigint, digest decimal(38,0)"
+from ..functions.frames import cut_lineage
+
+LOG = "wave int, version int, rows bigint, digest decimal(38,0), state string"
+ASSEMBLED, CLEANED = "assembled", "cleaned"
 
 
 class NoSavedTableError(FileNotFoundError):
@@ -21,14 +24,14 @@ class NoSavedTableError(FileNotFoundError):
 
 
 def current_versions(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Current version, row count and digest of each wave; None if nothing was ever saved."""
+    """Current version, row count, digest and state of each wave; None if nothing was ever saved."""
     try:
         log = spark.read.schema(LOG).parquet(f"{folder}/log")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    latest = F.max_by(F.struct("version", "rows", "digest"), "version")
+    latest = F.max_by(F.struct("version", "rows", "digest", "state"), "version")
     return log.groupBy("wave").agg(latest.alias("now")).select("wave", "now.*")
 
 
@@ -41,26 +44,32 @@ def row_digest(table: DataFrame):
     return F.sum(F.xxhash64(F.lit(",".join(sorted(table.columns))), gaps, *cells).cast("decimal(38,0)"))
 
 
-def save_household_table(table: DataFrame, folder: str) -> list[int]:
+def save_household_table(table: DataFrame, folder: str, state: str = ASSEMBLED) -> list[int]:
     """Make ``table`` the saved state of its waves; return the waves whose rows changed.
 
-    Waves that ``table`` lacks keep their saved rows.  Expects one writer at a time.
+    Only these are written.  Waves that ``table`` lacks keep their saved rows.
+    Expects one writer at a time.
     """
-    spark = table.sparkSession
+    spark, table = table.sparkSession, cut_lineage(table)
     old = current_versions(spark, folder)
-    version = 1 if old is None else old.agg(F.max("version")).first()[0] + 1
-    while _exists(spark, f"{folder}/rows/version={version}"):  # of unchanged waves, or of a save that didn't finish
-        version += 1
-    path = f"{folder}/rows/version={version}"
-    table.write.partitionBy("wave").parquet(path)
-    written = spark.read.schema(table.schema).parquet(path).select(*table.columns)
-    new = written.groupBy("wave").agg(F.count("wave").alias("rows"), row_digest(written).alias("digest"))
+    new = table.groupBy("wave").agg(F.count("wave").alias("rows"), row_digest(table).alias("digest"))
     if old is not None:
         new = new.join(old.select("wave", "rows", "digest"), ["wave", "rows", "digest"], "left_anti")
-    changed = [(r.wave, version, r.rows, r.digest) for r in new.collect()]  # one row per wave
-    if changed:
-        spark.createDataFrame(changed, LOG).coalesce(1).write.mode("append").parquet(f"{folder}/log")
-    return sorted(r[0] for r in changed)
+    changed = new.collect()  # one row per wave
+    if not changed:
+        return []
+    version = 1 if old is None else old.agg(F.max("version")).first()[0] + 1
+    while _exists(spark, f"{folder}/rows/version={version}"):  # of a save that didn't finish
+        version += 1
+    table.where(F.col("wave").isin([r.wave for r in changed])).write.partitionBy("wave").parquet(f"{folder}/rows/version={version}")
+    spark.createDataFrame([(r.wave, version, r.rows, r.digest, state) for r in changed], LOG).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+    return sorted(r.wave for r in changed)
+
+
+def is_clean(spark: SparkSession, folder: str) -> bool:
+    """Whether every wave of the saved table is a cleaned one."""
+    versions = current_versions(spark, folder)
+    return versions is not None and versions.where(~F.col("state").eqNullSafe(CLEANED)).isEmpty()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
