@@ -24,6 +24,8 @@ CREWS = 8
 CHUNK = 100_000
 TREE = ("forest int, tree int, feature array<int>, threshold array<double>, child array<int>, depth array<int>, gain array<double>, weight array<double>")
 ARRAYS = ("feature", "threshold", "child", "depth", "gain", "weight")
+INTS, DOUBLES = pa.list_(pa.int32()), pa.list_(pa.float64())
+TREE_SCHEMA = pa.schema([("forest", pa.int32()), ("tree", pa.int32()), *zip(ARRAYS, (INTS, DOUBLES, INTS, INTS, DOUBLES, DOUBLES))])
 
 
 @dataclass(frozen=True)
@@ -117,18 +119,16 @@ def grow_forests(rows: DataFrame, growths: dict[int, Growth], seed: int = 42, ro
         for tree in range(crew, growths[forest].n_trees, CREWS):
             rng = np.random.default_rng((seed, tree))
             trees.append({"forest": forest, "tree": tree} | grow_tree(place, edges, label, weight, rng.poisson(1.0, len(label)), growths[forest], rng))
-        return pa.Table.from_pylist(trees, schema=schema)
+        return pa.Table.from_pylist(trees, schema=TREE_SCHEMA)
 
-    ints, doubles = pa.list_(pa.int32()), pa.list_(pa.float64())
-    schema = pa.schema([("forest", pa.int32()), ("tree", pa.int32()), *zip(ARRAYS, (ints, doubles, ints, ints, doubles, doubles))])
     return crews.select("forest", "crew", "id", "label", "features").groupBy("forest", "crew").applyInArrow(grow, TREE) if growths else spark.createDataFrame([], TREE)
 
 
-def votes(x: np.ndarray, tree: dict[str, np.ndarray], depths: list[int]) -> np.ndarray:
-    """Class shares of each row (depth, row, class) where the tree is cut off at each of ``depths`` (ascending)."""
+def votes(x: np.ndarray, tree: dict[str, np.ndarray], depths: list[int], shares: bool = True) -> np.ndarray:
+    """Class shares (or plain weights) of each row (depth, row, class) where the tree is cut off at each of ``depths`` (ascending)."""
     at, found = np.zeros(len(x), np.int64), []
     share = tree["weight"].reshape(-1, CLASSES)
-    share = share / np.maximum(share.sum(1, keepdims=True), 1e-12)
+    share = share / np.maximum(share.sum(1, keepdims=True), 1e-12) if shares else share
     every = np.arange(len(x))
     for depth in range(depths[-1] + 1):
         if depth in depths:
@@ -139,19 +139,27 @@ def votes(x: np.ndarray, tree: dict[str, np.ndarray], depths: list[int]) -> np.n
 
 
 class Forest:
-    """One forest's trees in memory; their size is bounded by the settings, not by the data."""
+    """One forest's trees in memory; their size is bounded by the settings, not by the data.
 
-    def __init__(self, trees: DataFrame):
+    The trees of an ``additive`` one sum up scores instead of voting with class shares.
+    """
+
+    def __init__(self, trees: DataFrame, additive: bool = False):
+        self.additive = additive
         self.trees = [{name: np.array(row[name]) for name in ARRAYS} for row in trees.orderBy("tree").collect()]
 
     def probabilities(self, features: Column) -> Column:
-        """Mean class shares of the leaves that a row's features lead to."""
-        trees = self.trees
+        """Class probabilities from the leaves that a row's features lead to."""
+        trees, additive = self.trees, self.additive
+
+        def chances(x: np.ndarray) -> np.ndarray:
+            total = sum((votes(x, tree, [tree["depth"][-1]], not additive)[0] for tree in trees), np.zeros((len(x), CLASSES)))
+            total = np.exp(total - total.max(1, keepdims=True)) if additive else total
+            return total / total.sum(1, keepdims=True)
 
         @F.pandas_udf("array<double>")
         def shares(column: pd.Series) -> pd.Series:
-            x = np.vstack(column.to_numpy()) if len(column) else np.zeros((0, 1))
-            return pd.Series([*(sum(votes(x, tree, [tree["depth"][-1]])[0] for tree in trees) / len(trees))] if len(x) else [], dtype=object)
+            return pd.Series([*chances(np.vstack(column.to_numpy()))] if len(column) else [], dtype=object)
 
         return shares(features)
 

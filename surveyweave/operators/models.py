@@ -1,10 +1,11 @@
 """Quintile classifiers on encoded feature arrays.
 
-Built-in ``pyspark.ml`` estimators cover logistic regression, trees, naive Bayes, boosting (one-vs-rest) and linear SVMs (on random
-Fourier features, a published approximation of the radial kernel).  The
-forest is a table of nodes (:mod:`.forest`), the k-nearest-neighbour vote uses the exact neighbour join and AdaBoost (SAMME)
-is a loop of weighted decision stumps.  Labels are fitted as 0..4 and always
-decoded back to quintiles 1..5.
+Built-in ``pyspark.ml`` estimators cover logistic regression, single trees,
+naive Bayes and linear SVMs (on random Fourier features, a published
+approximation of the radial kernel).  Forests, boosted trees and AdaBoost
+(SAMME) are tables of nodes (:mod:`.forest`, :mod:`.boosting`).  The
+k-nearest-neighbour vote searches exactly.  Labels are fitted as 0..4 and
+always decoded back to quintiles 1..5.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.frames import cut_lineage
+from .boosting import grow_boosted
 from .encode import KEY, class_weights
 from .forest import Forest, Growth, grow_forests
+from .neighbours import nearest_in_blocks
 
 MODEL_NAMES = ["logistic", "tree", "forest", "knn", "naive_bayes", "boosted", "adaboost", "svm"]
 N_CLASSES = 5
+TREES = ("forest", "boosted", "adaboost")
 
 DEFAULTS = {
     "logistic": {"max_iter": 1000},
@@ -70,9 +74,7 @@ class FittedModel:
         """Add ``pred_quintile`` (1..5) and ``probs`` (array of 5 class probabilities)."""
         if self.name == "knn":
             return _knn_predict(self, df)
-        if self.name == "adaboost":
-            return _ada_predict(self, df)
-        if self.name == "forest":
+        if self.name in TREES:
             best = F.array_position("probs", F.array_max("probs")).cast("int")
             return df.withColumn("probs", self.model.probabilities(F.col("features"))).withColumn("pred_quintile", best)
         x = df if "fv" in df.columns else df.withColumn("fv", array_to_vector(F.col("features")))
@@ -93,15 +95,10 @@ class FittedModel:
 
     def save(self, spark, path: str) -> None:
         meta = {"name": self.name, "params": self.params}
-        if self.name == "forest":
+        if self.name in TREES:
             self.extra["trees"].write.mode("errorifexists").parquet(f"{path}/trees")
-        elif self.name in ("knn", "adaboost"):
-            if self.name == "knn":
-                self.extra["train"].write.mode("errorifexists").parquet(f"{path}/train")
-            else:
-                for i, m in enumerate(self.extra["stumps"]):
-                    m.write().save(f"{path}/stump_{i:04d}")
-                meta["alphas"] = self.extra["alphas"]
+        elif self.name == "knn":
+            self.extra["train"].write.mode("errorifexists").parquet(f"{path}/train")
         else:
             self.model.write().save(f"{path}/model")
             if self.name == "svm":
@@ -112,7 +109,7 @@ class FittedModel:
     def importances(self, names: list[str]) -> list[tuple[str, float]]:
         """Impurity importances of tree models, or mean |coefficient| over classes of linear ones."""
         m = self.model
-        if self.name == "forest":
+        if self.name in TREES:
             imp = m.importances(len(names))
         elif hasattr(m, "featureImportances"):
             imp = m.featureImportances.toArray()
@@ -128,16 +125,12 @@ def load_model(spark, path: str) -> FittedModel:
     name = meta["name"]
     if name == "knn":
         return FittedModel(name, meta["params"], extra={"train": spark.read.parquet(f"{path}/train")})
-    if name == "forest":
+    if name in TREES:
         trees = spark.read.parquet(f"{path}/trees")
-        return FittedModel(name, meta["params"], Forest(trees), {"trees": trees})
-    if name == "adaboost":
-        n = len(meta["alphas"])
-        stumps = [C.DecisionTreeClassificationModel.load(f"{path}/stump_{i:04d}") for i in range(n)]
-        return FittedModel(name, meta["params"], extra={"stumps": stumps, "alphas": meta["alphas"]})
+        return FittedModel(name, meta["params"], Forest(trees, additive=name != "forest"), {"trees": trees})
     loaders = {"logistic": C.LogisticRegressionModel, "tree": C.DecisionTreeClassificationModel,
                "naive_bayes": C.NaiveBayesModel,
-               "boosted": C.OneVsRestModel, "svm": C.OneVsRestModel}
+               "svm": C.OneVsRestModel}
     model = loaders[name].load(f"{path}/model")
     extra = {"W": np.array(meta["W"]), "b": np.array(meta["b"])} if name == "svm" else {}
     return FittedModel(name, meta["params"], model, extra)
@@ -149,10 +142,14 @@ def fit(name: str, train: DataFrame, params: dict | None = None, seed: int = 42,
     if name not in DEFAULTS:
         raise UnknownModelError(f"unknown model '{name}'; choose one of {MODEL_NAMES}")
     p = {**DEFAULTS[name], **(params or {})}
-    if name == "forest":
-        growth = Growth(p["n_trees"], p["max_depth"], p["min_leaf"])
-        trees = cut_lineage(grow_forests(forest_rows(train, label).withColumn("forest", F.lit(0)), {0: growth}, seed))
-        return FittedModel(name, p, Forest(trees), {"trees": trees})
+    if name in TREES:
+        rows = forest_rows(train, label)
+        if name == "forest":
+            grown = grow_forests(rows.withColumn("forest", F.lit(0)), {0: Growth(p["n_trees"], p["max_depth"], p["min_leaf"])}, seed)
+        else:
+            grown = grow_boosted(rows, p, seed)
+        trees = cut_lineage(grown)
+        return FittedModel(name, p, Forest(trees, additive=name != "forest"), {"trees": trees})
     weights = class_weights(train, label)
     data = prepare(train, label, weights=weights)
     common = {"featuresCol": "fv", "labelCol": "label_idx"}
@@ -163,15 +160,10 @@ def fit(name: str, train: DataFrame, params: dict | None = None, seed: int = 42,
                                        seed=seed, **common)
     elif name == "naive_bayes":
         est = C.NaiveBayes(modelType="gaussian", **common)
-    elif name == "boosted":
-        gbt = C.GBTClassifier(maxIter=p["n_rounds"], maxDepth=p["max_depth"], stepSize=p["rate"], seed=seed)
-        est = C.OneVsRest(classifier=gbt, parallelism=N_CLASSES, **common)
     elif name == "svm":
         return _fit_svm(data, p, seed)
-    elif name == "knn":
-        return FittedModel(name, p, extra={"train": train.select("household_id", "wave", label, "features")})
     else:
-        return _fit_adaboost(data, p, seed)
+        return FittedModel(name, p, extra={"train": train.select("household_id", "wave", label, "features")})
     return FittedModel(name, p, est.fit(data))
 
 
@@ -215,11 +207,10 @@ def _knn_predict(m: FittedModel, df: DataFrame, k: int | None = None) -> DataFra
 
 
 def knn_neighbours(m: FittedModel, df: DataFrame, k: int) -> DataFrame:
-    from .neighbours import knn_join
     train = m.extra["train"]
     q = df.select("household_id", "wave", F.col("features").alias("v"))
     pts = train.select("household_id", "wave", F.col("features").alias("v"), F.col("cons_quint").alias("__y"))
-    return knn_join(q, pts, k, ["household_id", "wave"], ["household_id", "wave"], "v", payload=["__y"])
+    return nearest_in_blocks(q, pts, k, KEY, "__y")
 
 
 def knn_votes(m: FittedModel, df: DataFrame, k: int, neighbours: DataFrame | None = None) -> DataFrame:
@@ -239,51 +230,3 @@ def knn_votes(m: FittedModel, df: DataFrame, k: int, neighbours: DataFrame | Non
     best = tot.select(*key, (-F.col("__best.__neg")).cast("int").alias("pred_quintile"))
     return best.join(probs, key).select(*key, "pred_quintile",
                                         F.array(*[F.col(f"__p{c}") for c in range(1, N_CLASSES + 1)]).alias("probs"))
-
-
-# --------------------------------------------------------------------------- AdaBoost (SAMME)
-
-def _fit_adaboost(data: DataFrame, p: dict, seed: int, checkpoint_every: int = 10) -> FittedModel:
-    n = data.count()
-    x = cut_lineage(data.select("household_id", "wave", "fv", "label_idx").withColumn("w", F.lit(1.0 / n)))
-    stumps, alphas = [], []
-    K = N_CLASSES
-    for m in range(p["n_rounds"]):
-        stump = C.DecisionTreeClassifier(maxDepth=1, featuresCol="fv", labelCol="label_idx", weightCol="w",
-                                         seed=seed + m).fit(x)
-        pr = stump.transform(x).select("household_id", "wave", "fv", "label_idx", "w",
-                                       (F.col("prediction") != F.col("label_idx")).cast("double").alias("miss"))
-        err_row = pr.agg((F.sum(F.col("w") * F.col("miss")) / F.sum("w")).alias("e")).first()
-        err = err_raw = float(err_row["e"] or 0.0)
-        if err >= 1.0 - 1.0 / K:
-            break
-        err = max(err, 1e-12)
-        alpha = p["rate"] * (math.log((1 - err) / err) + math.log(K - 1))
-        stumps.append(stump)
-        alphas.append(alpha)
-        if err <= 1e-12:
-            break
-        # Weights sum to 1, so the new total is (1 − err) + err·e^alpha: no extra pass needed.
-        z = (1.0 - err_raw) + err_raw * math.exp(alpha)
-        x = pr.withColumn("w", F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(z)).drop("miss")
-        if (m + 1) % checkpoint_every == 0:
-            x = cut_lineage(x)
-    return FittedModel("adaboost", p, extra={"stumps": stumps, "alphas": alphas})
-
-
-def _ada_predict(m: FittedModel, df: DataFrame) -> DataFrame:
-    x = df if "fv" in df.columns else df.withColumn("fv", array_to_vector(F.col("features")))
-    scores = [F.lit(0.0)] * N_CLASSES
-    cols = []
-    for i, (stump, a) in enumerate(zip(m.extra["stumps"], m.extra["alphas"])):
-        stump = stump.copy().setPredictionCol(f"__h{i}").setRawPredictionCol(f"__raw{i}").setProbabilityCol(f"__pr{i}")
-        x = stump.transform(x).drop(f"__raw{i}", f"__pr{i}")
-        cols.append(f"__h{i}")
-        scores = [s + F.when(F.col(f"__h{i}") == c, F.lit(a)).otherwise(0.0) for c, s in enumerate(scores)]
-    arr = F.array(*scores)
-    mx = F.array_max(arr)
-    ex = F.transform(arr, lambda v: F.exp(v - mx))
-    tot = F.aggregate(ex, F.lit(0.0), lambda acc, v: acc + v)
-    x = x.withColumn("__sc", arr).withColumn("probs", F.transform(ex, lambda v: v / tot))
-    pred = F.array_position(F.col("__sc"), F.array_max("__sc")).cast("int")
-    return x.withColumn("pred_quintile", pred).drop("__sc", *cols)

@@ -18,8 +18,12 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.frames import cut_lineage
 
@@ -79,9 +83,6 @@ def group_axes(points: DataFrame, vec: str, by: list[str], n_axes: int = 3) -> D
     (numpy); a grouped sum adds the partials, and only the d × d covariance
     of each group reaches the driver for the eigen-decomposition.
     """
-    import numpy as np
-    import pandas as pd
-
     spark = points.sparkSession
     keyed = points.select(F.to_json(F.struct(*[F.col(b) for b in by])).alias("__g") if by else F.lit("{}").alias("__g"),
                           F.col(vec).alias("__v"))
@@ -219,7 +220,6 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, qkey: list[str], pke
 
 
 def _out_schema(queries, points, by, qkey, pkey, payload):
-    from pyspark.sql import types as T
     fields = [queries.schema[c] for c in by + qkey]
     fields += [T.StructField(f"nb_{c}", points.schema[c].dataType, True) for c in pkey]
     fields += [T.StructField("dist", T.DoubleType(), True), T.StructField("dist2", T.DoubleType(), True),
@@ -310,3 +310,50 @@ def knn_fill(df: DataFrame, columns: list[str], k: int = 5, key: list[str] | Non
     out = out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.col(f"__knn_{c}"), F.col(f"__mean_{c}"))
                            for c in columns})
     return out.drop(*[f"__knn_{c}" for c in columns], *[f"__mean_{c}" for c in columns])
+
+
+BLOCK = 20_000
+
+
+def nearest_in_blocks(queries: DataFrame, points: DataFrame, k: int, key: list[str], label: str) -> DataFrame:
+    """The k nearest ``points`` of every query by Euclidean distance in vectors of many dimensions.
+
+    There no cell or tree rules out much, so blocks of queries meet blocks of points
+    as matrix products; the work is queries times points.  Distances near the k-th
+    are then taken exactly; ties go to the smaller key.  Both frames hold ``key`` and
+    the vector ``v``, points also ``label``.  Returns key, dist, rank and label.
+    """
+    count = lambda df: df.agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n"))
+    at = lambda n: F.pmod(F.xxhash64(*key), F.greatest(n, F.lit(1)))
+    sizes = F.broadcast(count(queries).select(F.col("n").alias("chunks")).crossJoin(count(points).select(F.col("n").alias("blocks"))))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(n, F.lit(1)) - 1))
+    asked = queries.crossJoin(sizes).select(at(F.col("chunks")).alias("chunk"), every(F.col("blocks")).alias("block"), *key, "v")
+    known = points.crossJoin(sizes).select(at(F.col("blocks")).alias("block"), every(F.col("chunks")).alias("chunk"), *[F.col(c).alias(f"nb_{c}") for c in key], F.col(label).alias(label), F.col("v").alias("point"))
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by([(f"nb_{c}", "ascending") for c in key])
+        x, y = (np.asarray(t.column(name).combine_chunks().flatten()).reshape(len(t), -1) if len(t) else np.zeros((0, 0)) for t, name in ((left, "v"), (right, "point")))
+        own, near, far = [], [], []
+        if len(x) and len(y):
+            most, norm = min(k, len(y)), (y * y).sum(1)
+            for lo in range(0, len(x), 256):
+                part = x[lo : lo + 256]
+                square = (part * part).sum(1)[:, None] + norm - 2 * part @ y.T
+                limit = np.partition(square, most - 1, 1)[:, most - 1] + 1e-9 * (1 + norm.max() + (part * part).sum(1))
+                query, point = np.nonzero(square <= limit[:, None])
+                dist = np.sqrt(((part[query] - y[point]) ** 2).sum(1))
+                order = np.lexsort((point, dist, query))
+                place = np.arange(len(order)) - np.searchsorted(query, query[order])
+                order = order[place < most]
+                own, near, far = own + [lo + query[order]], near + [point[order]], far + [dist[order]]
+        own, near = (np.concatenate(part) if part else np.zeros(0, np.int64) for part in (own, near))
+        found = left.select(key).take(pa.array(own))
+        for c in key:
+            found = found.append_column(f"nb_{c}", right.column(f"nb_{c}").take(pa.array(near)))
+        return found.append_column(label, right.column(label).take(pa.array(near))).append_column("dist", pa.array(np.concatenate(far) if far else np.zeros(0)))
+
+    schema = T.StructType([queries.schema[c] for c in key] + [T.StructField(f"nb_{c}", points.schema[c].dataType) for c in key]
+                          + [points.schema[label], T.StructField("dist", T.DoubleType())])
+    found = asked.groupBy("chunk", "block").cogroup(known.groupBy("chunk", "block")).applyInArrow(search, schema)
+    order = Window.partitionBy(*key).orderBy("dist", *[f"nb_{c}" for c in key])
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(*key, "dist", "rank", label)

@@ -14,6 +14,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.frames import cut_lineage, write_snapshot
 from ..operators import encode as en
@@ -22,6 +23,7 @@ from ..operators import features as fe
 from ..operators import forest as fo
 from ..operators import models as md
 from ..operators.assemble import KEY, Household
+from ..operators.impute import MODE_COLS
 from ..operators.imputer import fit_imputer
 from ..operators.leakage import column_reason
 from ..session import run_dir
@@ -33,20 +35,22 @@ ENCODE_BINARY = ["has_electricity", "owns_phone", "owns_tv", "owns_fridge"]
 ENCODE_ORDINAL = ["head_edu_level", "floor"]
 ENCODE_NOMINAL = ["region"]
 
-# Feature groups of the model frame (household table + engineered features).
-MODEL_CONTINUOUS = ["hh_size", "adulteq", "head_age", "head_age_sq", "rooms", "housing_score", "asset_count",
-                    "hh_n_workers", "hh_avg_weeks_worked", "enterprise_asset_count", "n_shocks", "log_hh_size",
-                    "dependency_ratio", "assets_per_member", "adults_ratio", "roof_quality", "floor_quality",
-                    "housing_quality_idx", "modern_asset_score", "labour_intensity", "shock_breadth"]
-MODEL_BINARY = ["has_electricity", "owns_phone", "owns_tv", "owns_fridge", "head_sex", "is_female_headed",
-                "head_literate", "hh_any_wage_earner", "has_nonfarm_enterprise", "experienced_drought",
-                "experienced_illness", "experienced_death", "experienced_crop_loss", "post_covid", "is_conflict",
-                "has_full_housing", "has_enterprise_data", "improved_water", "improved_sanitation", "clean_fuel",
-                "is_large_hh", "is_single_person", "has_any_modern_asset", "is_fully_dependent", "is_multi_shock",
-                "is_urban", "is_capital", "is_peripheral", "urban_conflict", "head_prime_working_age",
-                "head_elderly", "educated_prime_head"]
-MODEL_ORDINAL = ["head_edu_level", "floor", "roof", "wall", "water", "toilet", "fuel", "settlement", "wave"]
-MODEL_NOMINAL = ["region"]
+# Numeric codes whose order means something; other numbers are 0/1 answers or amounts.
+CODES = (*MODE_COLS, "head_edu_level", "settlement", "wave")
+AREAS = ("zone_id",)
+
+
+def feature_kinds(train: DataFrame) -> tuple[list[str], list[str], list[str], list[str]]:
+    """The columns that may be features, as amounts, 0/1 answers, ordered codes and names.
+
+    The schema and the values of the training rows decide; ids of households and
+    areas, the target and what defines it are left out.
+    """
+    allowed = [f for f in train.schema.fields if column_reason(f.name) == "ok" and f.name not in (*AREAS, "split")]
+    names = [f.name for f in allowed if isinstance(f.dataType, T.StringType)]
+    numbers = [f.name for f in allowed if isinstance(f.dataType, T.NumericType) and f.name not in CODES]
+    amounts = train.agg(*[F.coalesce(F.max(~F.col(c).isin(0, 1)), F.lit(False)).alias(c) for c in numbers]).first()
+    return [c for c in numbers if amounts[c]], [c for c in numbers if not amounts[c]], [f.name for f in allowed if f.name in CODES], names
 
 
 def _hh(spark, data_dir) -> Household:
@@ -115,12 +119,8 @@ class ModelFrame:
         split = cut_lineage(en.stratified_split(labelled, "cons_quint", KEY, 0.20, 0.15, seed))
         self.imputer = fit_imputer(split.filter(F.col("split") == "train").drop("split"))
         split = cut_lineage(fe.engineer_all(self.imputer.transform(split), fe.region_sets(hh.src.region_codes)))
-        have = set(split.columns)
-        def pick(cols):
-            return [c for c in cols if c in have and column_reason(c) == "ok"]
-
-        self.encoder = en.fit_encoder(split.filter(F.col("split") == "train"), pick(MODEL_CONTINUOUS),
-                                      pick(MODEL_BINARY), pick(MODEL_ORDINAL), pick(MODEL_NOMINAL))
+        train = split.filter(F.col("split") == "train")
+        self.encoder = en.fit_encoder(train, *feature_kinds(train))
         enc = self.encoder.transform(split).select(*KEY, "region", "cons_quint", "split", "features")
         self.data = cut_lineage(enc)
         self.spark = spark
