@@ -9,11 +9,12 @@ middle values) unless ``approx=True``.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.frames import bounded_broadcast
+from ..functions.frames import bounded_broadcast, cut_lineage
 
 KEY = ["household_id", "wave"]
 
@@ -52,6 +53,44 @@ def fit_fill(df: DataFrame, columns: list[str], strategy: str = "median") -> Fil
     return FillModel(columns, df.agg(*[fn(c).alias(c) for c in columns]))
 
 
+class UnknownMethodError(ValueError):
+    """There is no imputation method of this name."""
+
+
+def impute(df: DataFrame, columns: list[str], method: str, k: int = 5) -> DataFrame:
+    """Fill the gaps of ``columns`` by the method named: one of STATS, ``constant`` (0) or ``knn``."""
+    if method in STATS:
+        return fit_fill(df, columns, method).transform(df)
+    if method == "constant":
+        return constant_fill(df, columns)
+    if method == "knn":
+        from .neighbours import knn_fill
+        return knn_fill(df, columns, k)
+    raise UnknownMethodError(f"unknown imputation method '{method}'; choose one of {[*STATS, 'constant', 'knn']}")
+
+
+def recovery_errors(df: DataFrame, columns: list[str], methods: list[str], share: float = 0.1, seed: int = 42) -> DataFrame:
+    """How well each method recovers known cells that were hidden from it.
+
+    A seeded hash of key and column hides ``share`` of the non-null cells, the same for
+    every method.  Returns method, column_name, n_hidden, n_remaining (gaps left), mae
+    and rmse (null if nothing was hidden).
+    """
+    chance = lambda c: F.pmod(F.xxhash64(F.lit(seed), F.lit(c), *KEY), F.lit(1 << 30)) / float(1 << 30)
+    hidden = {f"__hidden_{c}": F.when(F.col(c).isNotNull() & (chance(c) < share), F.col(c).cast("double")) for c in columns}
+    masked = df.select(*KEY, *columns).withColumns(hidden)
+    masked = cut_lineage(masked.withColumns({c: F.when(F.col(f"__hidden_{c}").isNull(), F.col(c).cast("double")) for c in columns}))
+
+    def errors(method: str) -> DataFrame:
+        off = lambda c: F.col(c) - F.col(f"__hidden_{c}")
+        each = [F.struct(
+            F.lit(c).alias("column_name"), F.count(f"__hidden_{c}").alias("n_hidden"), F.count_if(F.col(c).isNull()).alias("n_remaining"),
+            F.avg(F.abs(off(c))).alias("mae"), F.sqrt(F.avg(off(c) * off(c))).alias("rmse")) for c in columns]
+        return impute(masked, columns, method).agg(F.array(*each).alias("each")).select(F.lit(method).alias("method"), F.inline("each"))
+
+    return reduce(DataFrame.unionByName, map(errors, methods))
+
+
 def constant_fill(df: DataFrame, columns: list[str], value: float = 0.0) -> DataFrame:
     """Replace NULLs in ``columns`` with a constant (questions not asked count as ``value``)."""
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(value))) for c in columns})
@@ -243,8 +282,6 @@ def iterative_fill(df: DataFrame, columns: list[str], rounds: int = 10, n_trees:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
-    from ..functions.frames import cut_lineage
-
     key = key or KEY
     stats = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.avg(c).alias(f"mu_{c}") for c in columns],
                    *[F.min(c).alias(f"lo_{c}") for c in columns], *[F.max(c).alias(f"hi_{c}") for c in columns],

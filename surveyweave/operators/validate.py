@@ -15,7 +15,7 @@ def _row_key(section: str) -> Column:
     if section in ("hh_roster", "hh_labour"):
         return F.concat(base, F.lit("|"), F.col("individual_id"))
     if section == "hh_shocks":
-        return F.concat(base, F.lit("|"), F.coalesce(F.col("hh_s8q00").cast("string"), F.upper(F.trim("shock_type"))))
+        return F.concat(base, F.lit("|"), F.coalesce(F.col("hh_s8q00").cast("string"), F.upper(F.trim("shock_type")), F.lit("")))
     return base
 
 

@@ -198,7 +198,7 @@ FROM (SELECT column_name,
 
 _KEY = {"hh_roster": "trim(household_id) || '|' || CAST(wave AS VARCHAR) || '|' || individual_id",
         "hh_labour": "trim(household_id) || '|' || CAST(wave AS VARCHAR) || '|' || individual_id",
-        "hh_shocks": "trim(household_id) || '|' || CAST(wave AS VARCHAR) || '|' || coalesce(CAST(hh_s8q00 AS VARCHAR), upper(trim(shock_type)))"}
+        "hh_shocks": "trim(household_id) || '|' || CAST(wave AS VARCHAR) || '|' || coalesce(CAST(hh_s8q00 AS VARCHAR), upper(trim(shock_type)), '')"}
 _SECTIONS = ["hh_consumption", "hh_roster", "hh_labour", "hh_enterprise", "hh_housing", "hh_shocks"]
 
 

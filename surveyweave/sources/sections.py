@@ -7,7 +7,9 @@ keeps projection/filter push-down to the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, D, TS = T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
@@ -50,8 +52,16 @@ SECTIONS = ["hh_consumption", "hh_roster", "hh_labour", "hh_enterprise", "hh_hou
 
 
 def read_section(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one section table (``<data_dir>/<name>.parquet``) with its declared schema."""
-    return spark.read.schema(SECTION_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one section table (``<data_dir>/<name>.parquet``) with its declared schema.
+
+    A section that was never delivered has no rows; the cover records must exist.
+    """
+    try:
+        return spark.read.schema(SECTION_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND" or name == "hh_consumption":
+            raise
+        return spark.createDataFrame([], SECTION_SCHEMAS[name])
 
 
 class SurveySource:
@@ -64,6 +74,10 @@ class SurveySource:
     def table(self, name: str) -> DataFrame:
         return read_section(self.spark, self.data_dir, name)
 
+    def of_wave(self, wave: int) -> dict[str, DataFrame]:
+        """All sections of one wave, by name."""
+        return {name: self.table(name).where(F.col("wave") == wave) for name in SECTIONS}
+
     def stored(self, name: str) -> DataFrame:
         """A section with the columns its files really have, for reports on them."""
         return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")

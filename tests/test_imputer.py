@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyweave.operators.assemble import KEY, Household
+from surveyweave.operators.impute import UnknownMethodError, impute, recovery_errors
 from surveyweave.operators.imputer import SurveyImputer, fit_imputer, imputation_log
 from surveyweave.operators.profile import numeric_columns
 from surveyweave.plans import jobs
@@ -58,6 +59,25 @@ def test_saved_table_is_cleaned_once(spark, households, tmp_path, monkeypatch):
     assert not is_clean(spark, folder) and read_household_table(spark, folder).select(KEY).count() == households.count()
 
 
+def test_hidden_cells_and_errors_by_method(spark, households):
+    found = {(r.method, r.column_name): r for r in recovery_errors(households, ["head_age", "rooms"], ["mean", "median", "knn"], share=0.5).collect()}
+    assert len(found) == 6
+    for column in ("head_age", "rooms"):
+        rows = [found[m, column] for m in ("mean", "median", "knn")]
+        assert len({r.n_hidden for r in rows}) == 1 and rows[0].n_hidden > 150
+        assert all(r.n_remaining == 0 and 0 < r.mae <= r.rmse for r in rows) and rows[1].mae <= 1.05 * rows[0].mae
+    with pytest.raises(UnknownMethodError, match="guess"):
+        impute(households, ["rooms"], "guess")
+
+
+def test_sections_of_a_wave_and_missing_sections(spark, data_root, tmp_path):
+    source = SurveySource(spark, f"{data_root}/sf0.001")
+    assert {(r.wave) for r in source.of_wave(3)["hh_roster"].select("wave").distinct().collect()} == {3}
+    source.consumption.write.parquet(str(tmp_path / "hh_consumption.parquet"))
+    few = SurveySource(spark, str(tmp_path))
+    assert few.roster.isEmpty() and few.roster.schema == source.roster.schema and not few.consumption.isEmpty()
+
+
 def test_scoring_needs_a_saved_model(spark):
     with pytest.raises(jobs.NoSavedModelError):
         jobs.score_households(spark, "a folder that no model was trained on")
