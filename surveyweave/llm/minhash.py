@@ -7,7 +7,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -81,6 +81,66 @@ def shingle_sets(words: int):
     return collect
 
 
+def whole_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, words: int, scratch: Scratch, name: str) -> DataFrame:
+    """Shingle set of each of ``nodes`` (node, members); a node comes again for every row that repeats its id and text."""
+    wanted = scratch.keep(nodes.distinct().join(classes, "node").select("node", "digest", "doc_id"), f"{name}-wanted")
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = texts.mapInArrow(shingle_sets(words), "digest binary, members array<bigint>")
+    return sets.join(wanted.select("digest", "node"), "digest").select("node", "members")
+
+
+def differences(rest: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Each node (node, centre) as its difference from the centre: ``size``, ``common`` shingles and those ``outside``.
+
+    ``linked`` says whether the two are near duplicates, ``reach`` is the size of the
+    largest set that has enough of the ``common`` shingles to be linked with the node.
+    """
+    nodes = rest.select("node", "centre").distinct()
+    sets = whole_sets(nodes.select(F.explode(F.array("node", "centre")).alias("node")), classes, docs, words, scratch, "open")
+    sets = scratch.keep(sets.dropDuplicates(["node"]), "open-sets")
+    found = nodes.join(sets, "node").join(sets.toDF("centre", "inner"), "centre")
+    found = found.select("node", "centre", F.size("members").alias("size"), F.size("inner").alias("inner"), F.array_except("members", "inner").alias("outside"))
+    found = found.withColumn("common", F.col("size") - F.size("outside"))
+    linked = F.expr(f"100 * common >= {percent} * (size + inner - common)").alias("linked")
+    reach = (F.floor(F.col("common") * (100 + percent) / percent + 1e-6) - F.col("size")).alias("reach")
+    found = scratch.keep(found.select("node", "centre", "size", "common", linked, reach, "outside"), "differences")
+    scratch.drop("open-sets")
+    return found
+
+
+def across_components(rest: DataFrame, parts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that may still be links.
+
+    ``rest`` holds band, node and centre, ``parts`` the ``differences`` and each
+    node's component.  Two nodes share at most the smaller ``common`` inside their
+    centre.  So a pair is a link only if that is enough for both sizes, or if both
+    share a shingle that the centre lacks.  Copies of one text, each with its own
+    edits, do neither, so a large group of them makes few pairs.
+    """
+
+    def met(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Pairs across components under equal ``keys``; the largest component of a key isn't compared with itself."""
+        other = rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "reach")))
+        pairs = rows.where("component <> main").join(other, keys).where("component <> other_component AND (other_component = main OR node < other_node)")
+        return pairs.where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
+
+    inside = rest.join(parts.drop("outside"), ["node", "centre"])
+    kept = inside.groupBy("band").agg(F.min("size").alias("least"), F.mode("component").alias("main"))
+    inside = met(inside.join(kept, "band").where("reach >= least"), ["band"]).where("other_size <= reach AND size <= other_reach")
+
+    shared = parts.withColumn("shingle", F.explode("outside")).drop("outside")
+    several = shared.groupBy("centre", "shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main"), F.count("node").alias("holders"))
+    smallest = parts.groupBy("centre").agg(F.min("size").alias("least"))
+    shared = shared.join(several.where("low <> high").drop("low", "high"), ["centre", "shingle"]).join(smallest, "centre")
+    # a link shares ``need`` shingles or more outside the centre, so one even without the need - 1 most frequent
+    need = F.ceil(percent * (F.col("size") + F.greatest("least", F.col("size") * percent / 100)) / (100 + percent) - 1e-6) - F.col("common")
+    frequent = F.row_number().over(Window.partitionBy("centre", "node").orderBy(F.desc("holders"), "shingle"))
+    shared = scratch.keep(shared.withColumn("frequent", frequent).where(F.col("frequent") >= need), "outside")
+    pairs = inside.select("node", "other_node").union(met(shared, ["centre", "shingle"]).select("node", "other_node"))
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
 def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets are at least ``percent`` % alike.
 
@@ -96,12 +156,8 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, p
         .where(agree >= near * BANDS * ROWS).select("a", "b")
     )
     pairs = scratch.keep(pairs, f"{name}-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
-    wanted = scratch.keep(wanted.select("node", "digest", "doc_id"), f"{name}-wanted")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.mapInArrow(shingle_sets(words), "digest binary, members array<bigint>")
-    sets = sets.join(wanted.select("digest", "node"), "digest").dropDuplicates(["node"]).select("node", "members")
-    sets = scratch.keep(sets, f"{name}-sets")
+    sets = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), classes, docs, words, scratch, name)
+    sets = scratch.keep(sets.dropDuplicates(["node"]), f"{name}-sets")
     common = F.size(F.array_intersect("x", "y"))
     linked = (
         pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
@@ -124,8 +180,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
 
     Equal sets are one node, whatever their number.  Nodes that share a band are
     compared with one node of that band, chosen in ``CENTRES`` ways, so that large
-    groups hang together by several; where a band then still holds several components, all its remaining pairs across components are compared,
-    so no link that could join two groups is skipped.
+    groups hang together by several.  Where a band then still holds several
+    components, its nodes are compared with the most typical node of the largest one,
+    and then with each other, but for pairs that these differences rule out (see
+    ``across_components``).  So no link that could join two groups is skipped.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -144,22 +202,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     links = confirm(pairs, classes, docs, words, percent, scratch, "first")
     groups = connected_components(links, scratch)
 
-    rest = shared.where("n > 2 AND node <> first").join(groups, "node", "left")
-    rest = rest.select("band", "node", F.coalesce("component", "node").alias("component"))
+    in_component = lambda rows: rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = in_component(shared.where("n > 2 AND node <> first"))
     largest = (
-        rest.groupBy("band", "component").agg(F.count("node").alias("n")).groupBy("band")
-        .agg(F.max(F.struct("n", "component")).alias("top"), F.count("n").alias("parts")).where("parts > 1")
-    )
-    rest = scratch.keep(rest.join(largest.select("band", F.col("top.component").alias("main")), "band"), "rest")
-    apart = rest.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("part"))
-    pairs = (
-        apart.join(rest, "band").where("part <> component AND (component = main OR a < node)")
-        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+        rest.groupBy("band", "component").agg(F.count("node").alias("held")).groupBy("band")
+        .agg(F.max(F.struct("held", "component"))["component"].alias("main"), F.count("held").alias("parts")).where("parts > 1")
     )
-    pairs = scratch.keep(pairs, "across")
-    if not pairs.isEmpty():
-        more = confirm(pairs, classes, docs, words, percent, scratch, "second")
-        groups = connected_components(links.unionAll(more), scratch, "all-links")
+    rest = scratch.keep(rest.join(largest, "band").select("band", "n", "node", "component", "main"), "rest")
+    if not rest.isEmpty():
+        typical = rest.where("component = main").groupBy("main", "node").agg(F.sum("n").alias("n"))
+        centres = typical.groupBy("main").agg(F.max(F.struct("n", "node"))["node"].alias("centre"))
+        rest = scratch.keep(rest.join(centres, "main").select("band", "node", "centre"), "open")
+        parts = differences(rest, classes, docs, words, percent, scratch)
+        links = links.unionAll(parts.where("linked").select("node", "centre"))
+        groups = connected_components(links, scratch, "centre-links")
+        pairs = scratch.keep(across_components(rest, in_component(parts), percent, scratch), "across")
+        links = links.unionAll(confirm(pairs, classes, docs, words, percent, scratch, "second"))
+        groups = connected_components(links, scratch, "all-links")
 
     rows = sketches.select("doc_id", "n_shingles", "digest").join(classes.select("digest", "node"), "digest", "left")
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
