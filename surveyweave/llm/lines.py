@@ -184,5 +184,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     first = windows.groupBy("high", "low").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"))
     own = first.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.at").alias("own"))
     found = scratch.keep(spans.join(own, "key", "left").withColumnRenamed("key", "cut_key"), "own")
-    joined = docs.join(found, key == F.col("cut_key"), "left").select(*(docs[c] for c in docs.columns), "spans", "own")
+    extra = [found[c].alias(f"repeated: {c}") for c in ("spans", "own")]
+    joined = docs.join(found, key == found["cut_key"], "left").select(*(docs[c] for c in docs.columns), *extra)
     return joined.mapInArrow(cutter(docs.columns.index("text")), T.StructType([*docs.schema.fields, T.StructField("cut_spans", CUTS)]))

@@ -115,7 +115,11 @@ def row_key() -> Column:
 
 
 def mixed(docs: DataFrame, **how) -> DataFrame:
-    """The documents of the mix ``source_mix`` chooses, with the columns of ``docs``, repeated by their copies."""
+    """The documents of the mix ``source_mix`` chooses, repeated by their copies.
+
+    All columns stay as they are, whatever their names; nulls and repeated rows are
+    treated as ``source_mix`` says.
+    """
     chosen = source_mix(docs, **how).where("copies > 0").select("key", "copies").dropDuplicates(["key"])
     chosen = chosen.select(F.col("key").alias("mix_key"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("mix_copy"))
-    return docs.join(chosen, row_key() == F.col("mix_key")).select(*(docs[c] for c in docs.columns))
+    return docs.join(chosen, row_key() == chosen["mix_key"]).select(*(docs[c] for c in docs.columns))

@@ -100,12 +100,12 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes:
     return model
 
 
-
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> FactorisationMachine:
     """Learn ``quality`` (0 or 1, by doc_id) from at most ``most`` labelled documents, chosen by a hash of the id.
 
     ``labels`` should hold only rows that may be learned from.  Null labels are
-    left out; an id with several labels counts with the lowest.
+    left out; an id with several labels counts with the lowest, and one with several
+    texts with one of these, always the same.
     """
     labels = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -122,19 +122,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -
 
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = rows.select("doc_id", "text", F.length("text").cast("double").alias("chars"), "quality")
-    rows = rows.mapInArrow(pack, "doc_id bigint, quality double, number binary, value binary").limit(2 * most).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.number, r.value))
+    rows = rows.mapInArrow(pack, "doc_id bigint, quality double, number binary, value binary")
+    rows = rows.groupBy("doc_id", "quality").agg(F.min(F.struct("number", "value")).alias("found")).select("doc_id", "quality", "found.*")
+    rows = sorted(rows.collect(), key=lambda r: r.doc_id)
     found = [(np.frombuffer(r.number, np.int32), np.frombuffer(r.value, np.float32).astype(float)) for r in rows]
     return train(found, np.array([r.quality for r in rows]))
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """Add ``score``, the probability of good quality, from nothing but the whole text and its length.
+def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "score") -> DataFrame:
+    """Add column ``name``, the probability of good quality, from nothing but the whole text and its length.
 
-    Null counts as the empty text, which gets a score too.  All columns stay; a
-    ``score`` column is replaced.
+    Null counts as the empty text, which gets a score too.  All columns stay; one
+    called ``name`` is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(name)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,6 +144,6 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
             chars = pc.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(float)
             odds = [model.raw(*part)[0] for part in features(texts, chars)]
             score = 1 / (1 + np.exp(-np.clip(np.concatenate(odds), -500, 500))) if odds else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
