@@ -17,30 +17,44 @@ from surveyweave.llm.scratch import Scratch
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labels in ``sf_dir``, rejects."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).where(F.col("score") >= GOOD).select(docs.columns)
+    return score_quality(docs, model, "quality: score").where(F.col("quality: score") >= GOOD).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave one copy of each repeated passage; a document of which nothing is left goes."""
+    """Leave one copy of each repeated passage; a document of which nothing is left goes.
+
+    Documents that had no text before stay, null or empty as they are.
+    """
     cut = without_repeated_lines(docs)
     return cut.where(F.col("cut_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once; rows without an id stay."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    found = docs.join(kept, F.col("doc_id").cast("bigint") == F.col("kept_id"), "left")
-    found = found.where("kept_id IS NOT NULL OR doc_id IS NULL").select(docs.columns)
-    return found.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Every row without an id stays.  Rows that repeat an id and text count as one;
+    those that repeat only the id stay apart unless their texts are alike.
+    """
+    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    found = docs.join(kept, docs["doc_id"].cast("bigint") == kept["doc_id"], "left")
+    found = found.where(kept["doc_id"].isNotNull() | docs["doc_id"].isNull()).select(*(docs[c] for c in docs.columns))
+    same = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
+    return found.withColumn("near duplicates: row", same).dropDuplicates(["doc_id", "near duplicates: row"]).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the mix."""
+    """Repeat or leave out documents until each source has its share of the mix.
+
+    A null source is a source of its own; a null text has no words and counts as the shortest.
+    """
     return mixed(docs)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
+    """Replace each text by its token ids, an empty list for a null text.
+
+    ``n_tokens`` becomes their number; ``n_chars``, which described the text, goes with it.
+    """
     encoded = encode_texts(docs, tokenizer_file(spark))
     return encoded.withColumn("n_tokens", F.size("ids")).drop("text", "n_chars")
 
