@@ -3,7 +3,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from surveyweave.operators.cluster import dbscan, radius_pairs
-from surveyweave.operators.neighbours import knn_fill, knn_join
+from surveyweave.operators.neighbours import knn_fill, knn_join, nearest_in_cells
 
 
 def test_knn_join_matches_brute_force_with_ties_and_duplicates(spark):
@@ -83,3 +83,19 @@ def test_knn_join_exact_in_many_dimensions(spark):
         # Exact ties may order differently in the last bit of the sum; the k distances must agree.
         assert np.allclose(sorted(mine.dist), best, atol=1e-9)
         assert all(np.isclose(d[int(i)], x, atol=1e-9) for i, x in zip(mine.nb_id, mine.dist))
+
+
+def test_nearest_in_cells_visits_every_cell_that_can_hold_a_neighbour(spark):
+    rng = np.random.default_rng(3)
+    pts = np.column_stack([rng.integers(0, 9, 3000), rng.exponential(3, 3000).round(1)]).astype(float)
+    pts[:900] = pts[0]  # equal vectors: only the smallest keys count
+    pdf = pd.DataFrame({"id": np.arange(3000), "group": 1, "v": list(pts)})
+    df = spark.createDataFrame(pdf, "id long, group long, v array<double>")
+    found = nearest_in_cells(df.where("id % 10 = 0"), df.withColumn("also", F.col("id") + 1), 4, ["id"], ["also"], cell=300)
+    got = found.toPandas()
+    assert len(got) < 8 * 1200  # few cells answer, however dense the points
+    got = got.sort_values(["id", "dist2", "nb_id"]).groupby("id").head(4)
+    assert got.also.eq(got.nb_id + 1).all() and len(got) == 1200
+    for i, part in got.groupby("id"):
+        square = (pts[:, 0] - pts[i, 0]) ** 2 + (pts[:, 1] - pts[i, 1]) ** 2
+        assert list(part.nb_id) == list(np.lexsort((np.arange(3000), square))[:4])
