@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,44 +14,102 @@ from pyspark.sql import functions as F
 from .scratch import Scratch
 from .text import WordHasher, mix
 
-FREQUENT = 1 << 17
 BUCKETS = 32
 SMOOTHING = 0.1
 ASIDE = 10
-RUN = 1 << 20
+RUN = 16 << 20
+SHARE = 16 << 20
 END = np.uint64(0)
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
-SIDES = ("fitted", "tuned", "held")
+FITTED, TUNED, HELD = range(3)
 
 
-def with_ends(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word before and word of every token, with an end after each text and before its first word."""
-    now = np.insert(words, np.cumsum(counts), END)
-    return np.append(END, now[:-1]), now
+def collect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text, side) -> runs of texts of one side, up to about ``RUN`` bytes, each in one compressed row."""
+    waiting = {side: ([], 0) for side in (FITTED, TUNED, HELD)}
 
+    def run(side: int) -> pa.RecordBatch:
+        (parts, size), waiting[side], sink = waiting[side], ([], 0), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(parts).combine_chunks())
+        return pa.RecordBatch.from_pydict({"side": pa.array([side], pa.int32()), "size": [size], "texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, side) -> each distinct word pair of a long run of texts and its count on each of the ``SIDES``."""
-
-    def counted(runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        before, word, side = map(np.concatenate, zip(*runs))
-        order = np.lexsort((word, before))
-        before, word, side = before[order], word[order], side[order]
-        first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
-        times = [np.add.reduceat((side == k).astype(np.int64), first) for k in range(len(SIDES))]
-        return pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in (before, word)), *map(pa.array, times)], ["before", "word", *SIDES])
-
-    hasher, runs, size = WordHasher(), [], 0
     for batch in batches:
-        sides = batch.column(1).to_numpy()
-        for row, counts, words in hasher(batch.column(0)):
-            runs.append((*with_ends(words, counts), np.repeat(sides[row : row + len(counts)], counts + 1)))
-            size += len(runs[-1][0])
-            if size >= RUN:
-                yield counted(runs)
-                runs, size = [], 0
-    if runs:
-        yield counted(runs)
+        sides = np.asarray(batch.column(2))
+        for side in np.unique(sides).tolist():
+            rows = batch.select([0, 1]).take(pa.array(np.flatnonzero(sides == side)))
+            step = max(1, len(rows) * RUN // max(rows.nbytes, 1))
+            for at in range(0, len(rows), step):
+                part = rows.slice(at, step)
+                parts, size = waiting[side]
+                waiting[side] = [*parts, part], size + part.get_total_buffer_size() * len(part) // len(rows)
+                if waiting[side][1] >= RUN:
+                    yield run(side)
+    for side, (parts, _) in waiting.items():
+        if parts:
+            yield run(side)
+
+
+class Run:
+    """The texts of a run; its distinct words and word pairs as sorted hashes, and where each token has them."""
+
+    def __init__(self, texts: bytes):
+        self.rows = pa.ipc.open_stream(texts).read_all().combine_chunks()
+        found = [part for chunk in self.rows.column(1).chunks for part in WordHasher()(chunk)]
+        self.n_tokens = np.concatenate([counts for _, counts, _ in found]) + 1
+        # a text's words, then its end, which also stands before the next text's first word
+        now = np.insert(np.concatenate([words for *_, words in found]), np.cumsum(self.n_tokens - 1), END)
+        before = np.append(END, now[:-1])
+        self.words, self.word, self.word_counts = np.unique(now, return_inverse=True, return_counts=True)
+        self.pairs, self.pair, self.pair_counts = np.unique(mix(before * FACTOR + now), return_inverse=True, return_counts=True)
+        self.before = np.append(np.searchsorted(self.words, END), self.word[:-1])
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, so that the leading bytes of sorted or small ones shrink."""
+    return zlib.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def asker(shares: int):
+    """Arrow function (run, side, texts) -> the run's distinct words and pairs with their counts, dealt by hash to ``shares``."""
+    edges = np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, side, texts in zip(*(column.to_pylist() for column in batch.columns)):
+                run = Run(texts)
+                for pair, keys, counts in ((False, run.words, run.word_counts), (True, run.pairs, run.pair_counts)):
+                    cuts = np.searchsorted(keys, edges)
+                    parts = [(i, packed(k), packed(n)) for i, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
+                    share, keys, counts = zip(*parts)
+                    n = len(parts)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([number] * n, pa.int64()), pa.array([side] * n, pa.int32()), pa.array([pair] * n), pa.array(share, pa.int32()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
+                        ["run", "side", "pair", "share", "keys", "counts"])
+
+    return ask
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """Counts in the fitted and in all training texts, for each run in the order of its own keys; totals stand in the first row."""
+    sides, keys = np.asarray(asked.column("side")), [unpacked(x) for x in asked.column("keys").to_pylist()]
+    cuts, (every, at) = np.cumsum([len(k) for k in keys])[:-1], np.unique(np.concatenate(keys), return_inverse=True)
+    fitted, tuned = np.zeros(len(every), np.int64), np.zeros(len(every), np.int64)
+    places = np.split(at, cuts)
+    for side, place, counts in zip(sides, places, asked.column("counts").to_pylist()):
+        if side != HELD:
+            (fitted if side == FITTED else tuned)[place] += unpacked(counts).astype(np.int64)
+    trained, rest = fitted + tuned, [0] * (len(keys) - 1)
+    totals = {"fit_total": fitted.sum(), "tune_total": tuned.sum(), "kinds": (trained > 0).sum(), "new": tuned[fitted == 0].sum()}
+    return pa.table({
+        **{name: asked.column(name) for name in ("run", "pair", "share")},
+        "fitted": pa.array([packed(fitted[p]) if side == TUNED else None for side, p in zip(sides, places)], pa.binary()),
+        "trained": pa.array([packed(trained[p]) for p in places], pa.binary()),
+        **{name: pa.array([int(n), *rest], pa.int64()) for name, n in totals.items()}})
 
 
 def pair_weights(bucket: np.ndarray, ratio: np.ndarray, count: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -65,30 +124,17 @@ def pair_weights(bucket: np.ndarray, ratio: np.ndarray, count: np.ndarray, round
     return weight
 
 
-def scorer(common: dict[str, np.ndarray]):
-    """Arrow function (doc_id, text, held_out) -> sums over the ``common`` pairs of each text, and its other pairs."""
+class Chances:
+    """What the counts of some training texts say about every token of a run."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        join = lambda before, word: mix(before * FACTOR + word)
-        known = join(common["before"], common["word"])
-        order = np.argsort(known)
-        known, table = known[order], {name: values[order] for name, values in common.items()}
-        for batch in batches:
-            for row, counts, words in hasher(batch.column(1)):
-                n, (before, word) = len(counts), with_ends(words, counts)
-                owner, hit, at = np.repeat(np.arange(n), counts + 1), np.zeros(len(word), bool), np.zeros(len(word), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, join(before, word)), len(known) - 1)
-                    hit = (table["before"][at] == before) & (table["word"][at] == word)
-                sums = [np.bincount(owner[hit], table[name][at[hit]], n) for name in ("known", "base", "model")]
-                ends = pa.array(np.append(0, np.cumsum(np.bincount(owner[~hit], minlength=n))).astype(np.int32))
-                others = [pa.ListArray.from_arrays(ends, pa.array(x[~hit].view(np.int64))) for x in (before, word)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), batch.column(2).slice(row, n), pa.array(counts.astype(np.int64) + 1), *map(pa.array, sums), *others],
-                    ["doc_id", "held_out", "n_tokens", "known", "base", "model", "before", "word"])
-
-    return score
+    def __init__(self, run: Run, answers: pa.Table, counts: str, total: int, unknown: float):
+        answers = answers.sort_by([("pair", "ascending"), ("share", "ascending")])
+        found = np.concatenate([unpacked(x) for x in answers.column(counts).to_pylist()]).astype(np.int64)
+        words, pairs = np.split(found, [len(run.words)])
+        self.context, self.own, pair = words[run.before], words[run.word], pairs[run.pair]
+        self.bucket = np.minimum(np.log2(self.context + 1).astype(int), BUCKETS - 1)
+        self.high = pair / np.maximum(self.context, 1)
+        self.low = np.where(self.own > 0, (1 - unknown) * self.own / max(total, 1), unknown)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -106,60 +152,50 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     chance of an unknown word; then all training rows are counted.  Held-out rows
     are only scored.
 
-    Pairs and words that make up more than 1 / FREQUENT of all tokens, fewer than
-    FREQUENT by that definition, go to every task; only the others travel to the
-    count tables, so no frequent one gathers in one place.
+    Texts travel in runs.  A run asks once for each of its distinct words and pairs,
+    and the answers come back as plain counts in the order asked.  So no frequent
+    word gathers in one place, and what is stored grows with the texts.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     aside = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ASIDE)) == 0
-    sided = docs.select("text", F.when(F.col("held_out"), 2).when(aside, 1).otherwise(0).alias("side"))
-    sums = [F.sum(side).alias(side) for side in SIDES]
-    pairs = sided.mapInArrow(pair_counts, "before bigint, word bigint, fitted bigint, tuned bigint, held bigint")
-    pairs = scratch.keep(pairs.groupBy("before", "word").agg(*sums), "pairs")
-    words = scratch.keep(pairs.groupBy("word").agg(*sums), "words")
-
-    fitted, tuned, trained = F.col("fitted"), F.col("tuned"), F.col("fitted") + F.col("tuned")
-    fit_total, tune_total, held_total, kinds, new = (x or 0 for x in words.agg(*sums, F.count_if(trained > 0), F.sum(F.when(fitted == 0, tuned))).first())
-    total, every = fit_total + tune_total, fit_total + tune_total + held_total
+    sided = docs.select("doc_id", "text", F.when(F.col("held_out"), HELD).when(aside, TUNED).otherwise(FITTED).alias("side"))
+    runs = sided.mapInArrow(collect_runs, "side int, size bigint, texts binary").withColumn("run", F.monotonically_increasing_id())
+    runs = scratch.keep(runs, "runs")
+    shares = (runs.agg(F.sum("size")).first()[0] or 0) // SHARE + 1
+    asked = runs.select("run", "side", "texts").mapInArrow(asker(shares), "run bigint, side int, pair boolean, share int, keys binary, counts binary")
+    answers = scratch.keep(asked.groupBy("pair", "share").applyInArrow(
+        answer, "run bigint, pair boolean, share int, fitted binary, trained binary, fit_total bigint, tune_total bigint, kinds bigint, new bigint"), "answers")
+
+    fit_total, tune_total, kinds, new = (x or 0 for x in answers.where("NOT pair").agg(*map(F.sum, ("fit_total", "tune_total", "kinds", "new"))).first())
+    total = fit_total + tune_total
     unknown = (new + 0.5) / (tune_total + 1)
     spread = math.log10(total + SMOOTHING * (kinds + 1))
-    often = (trained + F.col("held")) * FREQUENT > every
-
-    def looked_up(table: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the counts of the word in ``column``: ``name``_fitted and ``name``_trained."""
-        counts = words.select(F.col("word").alias(column), fitted.alias(f"{name}_fitted"), trained.alias(f"{name}_trained"), often.alias("often"))
-        common, rare = F.broadcast(counts.where("often").drop("often")), counts.where("NOT often").drop("often")
-        return table.join(common, column).unionByName(table.join(common, column, "left_anti").join(rare, column))
-
-    def chances(side: str, all_tokens: int) -> tuple[Column, Column, Column]:
-        """Bucket of the context, estimate of the pair and chance of the word alone, by the counts of one side."""
-        context, word = F.col(f"context_{side}"), F.col(f"own_{side}")
-        bucket = F.least(F.floor(F.log2(context + 1)), F.lit(BUCKETS - 1)).cast("int")
-        return bucket, F.col(side) / F.greatest(context, F.lit(1)), F.when(word > 0, (1 - unknown) * word / max(all_tokens, 1)).otherwise(unknown)
-
-    bucket, high, low = chances("fitted", fit_total)
-    apart = looked_up(looked_up(pairs.where("tuned > 0"), "before", "context"), "word", "own").where("context_fitted > 0")
-    steps = F.when(high > 0, F.round(8 * F.log2(high / low)))
-    apart = apart.groupBy(bucket.alias("bucket"), steps.alias("steps")).agg(F.sum("tuned").alias("n")).toPandas()
-    ratio = np.nan_to_num(np.exp2(apart["steps"].to_numpy(float) / 8), nan=0.0)
-    weights = pair_weights(apart["bucket"].to_numpy(int), ratio, apart["n"].to_numpy(float))
-
-    bucket, high, low = chances("trained", total)
-    weight = F.when(F.col("context_trained") > 0, F.get(F.array(*map(F.lit, weights.tolist())), bucket)).otherwise(0.0)
-    table = looked_up(looked_up(pairs.withColumn("trained", trained), "before", "context"), "word", "own").select(
-        "before", "word", (F.col("own_trained") > 0).cast("int").alias("known"), (F.log10(F.col("own_trained") + SMOOTHING) - spread).alias("base"),
-        F.log10(weight * high + (1 - weight) * low).alias("model"), often.alias("often"))
-    common = table.where("often").toPandas()
-    common = {c: common[c].to_numpy(np.int64).view(np.uint64) if c in ("before", "word") else common[c].to_numpy(float) for c in ("before", "word", "known", "base", "model")}
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text", "held_out").mapInArrow(
-        scorer(common), f"doc_id {kind}, held_out boolean, n_tokens bigint, known double, base double, model double, before array<bigint>, word array<bigint>")
-    rows = scratch.keep(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
-    others = rows.select("row", F.inline(F.arrays_zip("before", "word"))).join(table.where("NOT often"), ["before", "word"])
-    others = others.groupBy("row").agg(*(F.sum(c).alias(f"other_{c}") for c in ("known", "base", "model")))
-    plus = lambda c: F.col(c) + F.coalesce(f"other_{c}", F.lit(0))
-    return rows.drop("before", "word").join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("known").cast("bigint").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        plus("base").alias("base_score"), plus("model").alias("score"))
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        """How often the pair estimate is so many eighths of a doubling above the word's own chance, in texts set aside."""
+        chances = Chances(Run(left.column("texts")[0].as_py()), right, "fitted", fit_total, unknown)
+        seen = chances.context > 0
+        bucket, high, low = chances.bucket[seen], chances.high[seen], chances.low[seen]
+        steps = np.where(high > 0, np.round(8 * np.log2(np.where(high > 0, high, 1) / low)), -10_000).astype(np.int64)
+        (bucket, steps), n = np.unique(np.stack([bucket, steps]), axis=1, return_counts=True)
+        return pa.table({"bucket": bucket, "steps": steps, "n": n})
+
+    together = lambda runs, answers: runs.select("run", "side", "texts").groupBy("run").cogroup(answers.groupBy("run"))
+    apart = together(runs.where(F.col("side") == TUNED), answers.where("fitted IS NOT NULL").select("run", "pair", "share", "fitted"))
+    apart = apart.applyInArrow(compare, "bucket bigint, steps bigint, n bigint").groupBy("bucket", "steps").agg(F.sum("n").alias("n")).toPandas()
+    weights = pair_weights(apart["bucket"].to_numpy(int), np.exp2(apart["steps"].to_numpy(float) / 8), apart["n"].to_numpy(float))
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        run = Run(left.column("texts")[0].as_py())
+        chances = Chances(run, right, "trained", total, unknown)
+        weight = np.where(chances.context > 0, weights[chances.bucket], 0.0)
+        first = np.cumsum(run.n_tokens) - run.n_tokens
+        sums = lambda values: pa.array(np.add.reduceat(values, first))
+        return pa.table({
+            "doc_id": run.rows.column(0), "held_out": pa.array([left.column("side")[0].as_py() == HELD] * len(run.rows)), "n_tokens": run.n_tokens.astype(np.int64),
+            "n_known": sums((chances.own > 0).astype(np.int64)), "train_tokens": np.full(len(run.rows), total, np.int64),
+            "base_score": sums(np.log10(chances.own + SMOOTHING) - spread), "score": sums(np.log10(weight * chances.high + (1 - weight) * chances.low))})
+
+    return together(runs, answers.select("run", "pair", "share", "trained")).applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
