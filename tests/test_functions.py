@@ -1,10 +1,12 @@
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from surveyweave.functions.columns import clip, code_flag, row_mean, text_flag
 from surveyweave.functions.distributions import chi2_sf, normal_sf, t_two_sided
+from surveyweave.functions.frames import cut_lineage
 from surveyweave.operators.leakage import LeakageError, assert_no_leakage, column_reason
 
 
@@ -40,3 +42,11 @@ def test_leakage_guard():
         assert_no_leakage(["hh_size", "nom_totcons_aeq"])
     with pytest.raises(LeakageError):
         assert_no_leakage(["cons_quint"])
+
+
+def test_a_lineage_cut_takes_less_disk_than_its_rows_in_memory(spark):
+    wide = spark.range(20_000).select("id", *[(F.col("id") % (i + 2)).cast("double").alias(f"answer {i}") for i in range(40)])
+    cut = cut_lineage(wide)
+    files = [Path(f.removeprefix("file://")) for f in cut.inputFiles()]
+    assert cut.columns == wide.columns and cut.exceptAll(wide).isEmpty() and cut.count() == 20_000
+    assert 0 < sum(f.stat().st_size for f in files) < 20_000 * 41 * 8 / 4
