@@ -3,9 +3,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from surveyweave.operators import evaluate as ev
 from surveyweave.operators import models as md
 from surveyweave.operators.encode import class_weights, fit_encoder, smote, stratified_folds, stratified_split
+from surveyweave.operators.forest import Growth
 from surveyweave.operators.leakage import LeakageError
+from surveyweave.plans import modelling
 
 
 def _labelled(spark, n=500, seed=0):
@@ -76,3 +79,18 @@ def test_models_predict_quintiles_with_probabilities(spark, name):
 def test_unknown_model_is_an_error(spark):
     with pytest.raises(md.UnknownModelError):
         md.fit("xgb", _labelled(spark, 20))
+
+
+def test_fold_metrics_equal_those_of_single_forests_without_loading_trees(spark, monkeypatch):
+    class Frame:
+        seed = 42
+        rows = _labelled(spark, 200).select("household_id", "wave", "cons_quint", F.array("a", "b", "c").alias("features"))
+        folds = lambda self, k: stratified_folds(self.rows, k=k)
+
+    fitted = md.fit("forest", Frame().folds(2).where("fold <> 1"), {"n_trees": 8})
+    expected = ev.summary_metrics(fitted.predict(Frame().folds(2).where("fold = 1")), "cons_quint", "pred_quintile").first()
+    monkeypatch.setattr(modelling, "model_frame", lambda *args: Frame())
+    monkeypatch.setattr(md, "Forest", None)
+    rows = {(r["fold"], r["part"]): r for r in modelling.multi_metric_cv(spark, "", 2, Growth(n_trees=8)).collect()}
+    assert sorted(rows) == [(1, "test"), (1, "train"), (2, "test"), (2, "train")]
+    assert [rows[1, "test"][c] for c in ("accuracy", "f1_w", "f1_macro")] == pytest.approx([expected[c] for c in ("accuracy", "f1_w", "f1_macro")])
