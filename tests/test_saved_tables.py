@@ -72,6 +72,12 @@ def test_tables_stored_as_folders(spark, data_root, tmp_path):
     assert streams.stream_submission_upsert(spark, str(tmp_path)).count() == expected
 
 
+def test_small_files_of_submissions_share_a_micro_batch(spark, data_root, tmp_path):
+    spark.read.parquet(f"{data_root}/sf0.001/hh_consumption.parquet").repartition(3).write.parquet(f"{tmp_path}/hh_consumption.parquet")
+    changes = spark.read.parquet(f"{streams.run_upsert(spark, str(tmp_path))}/changes")
+    assert changes.select("batch_id").distinct().count() == 1
+
+
 def test_distinct_counts_within_two_percent(spark, data_root):
     got = reports.approx_distinct_profile(spark, f"{data_root}/sf0.001").where("table_name = 'hh_roster'").collect()
     table = spark.read.parquet(f"{data_root}/sf0.001/hh_roster.parquet")
