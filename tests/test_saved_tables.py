@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyweave.operators.evaluate import roc_points
+from surveyweave.operators.validate import orphan_keys, violation_report
 from surveyweave.plans import panel, reports, streams
 from surveyweave.sources.csv_sections import NoSectionFileError, stack_csv_section
 from surveyweave.sources.household_table import NoSavedTableError, read_household_table, save_household_table
@@ -78,6 +79,16 @@ def test_small_files_of_submissions_share_a_micro_batch(spark, data_root, tmp_pa
     assert changes.select("batch_id").distinct().count() == 1
 
 
+def test_orphans_are_found_by_their_keys_alone(spark):
+    rows = lambda *keys: spark.createDataFrame(keys, "household_id string, wave int")
+    cover = rows(("a", 1), ("b", 2)).withColumns({"cons_quint": F.lit(1), "hh_size": F.lit(4.0)})
+    sections = {"hh_consumption": cover, "hh_enterprise": rows((" a ", 1), ("a", 2), ("a", 2), (None, 1), ("b", None))}
+    found = [tuple(r) for r in orphan_keys(sections)["hh_enterprise"].collect()]
+    assert sorted(found, key=str) == sorted([("a", 2), (None, 1), ("b", None)], key=str)
+    orphans = violation_report(sections).where("rule = 'orphan'").agg(F.sum("n_rows")).first()[0]
+    assert orphans == 4
+
+
 def test_distinct_counts_within_two_percent(spark, data_root):
     got = reports.approx_distinct_profile(spark, f"{data_root}/sf0.001").where("table_name = 'hh_roster'").collect()
     table = spark.read.parquet(f"{data_root}/sf0.001/hh_roster.parquet")
