@@ -17,8 +17,9 @@ from .text import WordHasher, mix
 BUCKETS = 32
 SMOOTHING = 0.1
 ASIDE = 10
-RUN = 16 << 20
+RUN = 8 << 20
 SHARE = 16 << 20
+PIECE = 1 << 18
 END = np.uint64(0)
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 FITTED, TUNED, HELD = range(3)
@@ -50,6 +51,17 @@ def collect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield run(side)
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, the place of each hash among them, and how often each occurs."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    first = np.flatnonzero(new)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return hashes[first], place, np.diff(np.append(first, len(order)))
+
+
 class Run:
     """The texts of a run; its distinct words and word pairs as sorted hashes, and where each token has them."""
 
@@ -60,9 +72,22 @@ class Run:
         # a text's words, then its end, which also stands before the next text's first word
         now = np.insert(np.concatenate([words for *_, words in found]), np.cumsum(self.n_tokens - 1), END)
         before = np.append(END, now[:-1])
-        self.words, self.word, self.word_counts = np.unique(now, return_inverse=True, return_counts=True)
-        self.pairs, self.pair, self.pair_counts = np.unique(mix(before * FACTOR + now), return_inverse=True, return_counts=True)
-        self.before = np.append(np.searchsorted(self.words, END), self.word[:-1])
+        del found
+        before *= FACTOR
+        before += now
+        self.words, self.word, self.word_counts = distinct(now)
+        del now
+        self.pairs, self.pair, self.pair_counts = distinct(mix(before))
+        self.before = np.append(np.int32(np.searchsorted(self.words, END)), self.word[:-1])
+
+    def pieces(self) -> Iterator[tuple[slice, slice]]:
+        """Texts and their tokens in pieces of about ``PIECE`` tokens; a longer text is a piece of its own."""
+        ends = np.cumsum(self.n_tokens)
+        at, token = 0, 0
+        while at < len(ends):
+            stop = max(at + 1, int(np.searchsorted(ends, token + PIECE, "right")))
+            yield slice(at, stop), slice(token, int(ends[stop - 1]))
+            at, token = stop, int(ends[stop - 1])
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -97,13 +122,14 @@ def asker(shares: int):
 def answer(asked: pa.Table) -> pa.Table:
     """Counts in the fitted and in all training texts, for each run in the order of its own keys; totals stand in the first row."""
     sides, keys = np.asarray(asked.column("side")), [unpacked(x) for x in asked.column("keys").to_pylist()]
-    cuts, (every, at) = np.cumsum([len(k) for k in keys])[:-1], np.unique(np.concatenate(keys), return_inverse=True)
+    cuts, (every, at, _) = np.cumsum([len(k) for k in keys])[:-1], distinct(np.concatenate(keys))
+    del keys
     fitted, tuned = np.zeros(len(every), np.int64), np.zeros(len(every), np.int64)
     places = np.split(at, cuts)
     for side, place, counts in zip(sides, places, asked.column("counts").to_pylist()):
         if side != HELD:
             (fitted if side == FITTED else tuned)[place] += unpacked(counts).astype(np.int64)
-    trained, rest = fitted + tuned, [0] * (len(keys) - 1)
+    trained, rest = fitted + tuned, [0] * (len(sides) - 1)
     totals = {"fit_total": fitted.sum(), "tune_total": tuned.sum(), "kinds": (trained > 0).sum(), "new": tuned[fitted == 0].sum()}
     return pa.table({
         **{name: asked.column(name) for name in ("run", "pair", "share")},
@@ -125,16 +151,20 @@ def pair_weights(bucket: np.ndarray, ratio: np.ndarray, count: np.ndarray, round
 
 
 class Chances:
-    """What the counts of some training texts say about every token of a run."""
+    """What the counts of some training texts say about the tokens of a run, for some of them at a time."""
 
     def __init__(self, run: Run, answers: pa.Table, counts: str, total: int, unknown: float):
         answers = answers.sort_by([("pair", "ascending"), ("share", "ascending")])
         found = np.concatenate([unpacked(x) for x in answers.column(counts).to_pylist()]).astype(np.int64)
-        words, pairs = np.split(found, [len(run.words)])
-        self.context, self.own, pair = words[run.before], words[run.word], pairs[run.pair]
-        self.bucket = np.minimum(np.log2(self.context + 1).astype(int), BUCKETS - 1)
-        self.high = pair / np.maximum(self.context, 1)
-        self.low = np.where(self.own > 0, (1 - unknown) * self.own / max(total, 1), unknown)
+        self.words, self.pairs = np.split(found, [len(run.words)])
+        self.run, self.total, self.unknown = run, total, unknown
+
+    def of(self, tokens: slice) -> tuple[np.ndarray, ...]:
+        """Counts of the word before and of the word itself, bucket, and the chances by pair and by word."""
+        context, own, pair = self.words[self.run.before[tokens]], self.words[self.run.word[tokens]], self.pairs[self.run.pair[tokens]]
+        bucket = np.minimum(np.log2(context + 1).astype(int), BUCKETS - 1)
+        low = np.where(own > 0, (1 - self.unknown) * own / max(self.total, 1), self.unknown)
+        return context, own, bucket, pair / np.maximum(context, 1), low
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -175,11 +205,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         """How often the pair estimate is so many eighths of a doubling above the word's own chance, in texts set aside."""
-        chances = Chances(Run(left.column("texts")[0].as_py()), right, "fitted", fit_total, unknown)
-        seen = chances.context > 0
-        bucket, high, low = chances.bucket[seen], chances.high[seen], chances.low[seen]
-        steps = np.where(high > 0, np.round(8 * np.log2(np.where(high > 0, high, 1) / low)), -10_000).astype(np.int64)
-        (bucket, steps), n = np.unique(np.stack([bucket, steps]), axis=1, return_counts=True)
+        run = Run(left.column("texts")[0].as_py())
+        chances, found = Chances(run, right, "fitted", fit_total, unknown), []
+        for _, tokens in run.pieces():
+            context, _, bucket, high, low = chances.of(tokens)
+            seen = context > 0
+            bucket, high, low = bucket[seen], high[seen], low[seen]
+            steps = np.where(high > 0, np.round(8 * np.log2(np.where(high > 0, high, 1) / low)), -10_000).astype(np.int64)
+            found.append(np.vstack(np.unique(np.stack([bucket, steps]), axis=1, return_counts=True)))
+        bucket, steps, n = np.concatenate(found, axis=1)
         return pa.table({"bucket": bucket, "steps": steps, "n": n})
 
     together = lambda runs, answers: runs.select("run", "side", "texts").groupBy("run").cogroup(answers.groupBy("run"))
@@ -190,12 +224,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         run = Run(left.column("texts")[0].as_py())
         chances = Chances(run, right, "trained", total, unknown)
-        weight = np.where(chances.context > 0, weights[chances.bucket], 0.0)
-        first = np.cumsum(run.n_tokens) - run.n_tokens
-        sums = lambda values: pa.array(np.add.reduceat(values, first))
+        known, base, full = [], [], []
+        for texts, tokens in run.pieces():
+            context, own, bucket, high, low = chances.of(tokens)
+            weight = np.where(context > 0, weights[bucket], 0.0)
+            first = np.cumsum(run.n_tokens[texts]) - run.n_tokens[texts]
+            known.append(np.add.reduceat((own > 0).astype(np.int64), first))
+            base.append(np.add.reduceat(np.log10(own + SMOOTHING) - spread, first))
+            full.append(np.add.reduceat(np.log10(weight * high + (1 - weight) * low), first))
         return pa.table({
             "doc_id": run.rows.column(0), "held_out": pa.array([left.column("side")[0].as_py() == HELD] * len(run.rows)), "n_tokens": run.n_tokens.astype(np.int64),
-            "n_known": sums((chances.own > 0).astype(np.int64)), "train_tokens": np.full(len(run.rows), total, np.int64),
-            "base_score": sums(np.log10(chances.own + SMOOTHING) - spread), "score": sums(np.log10(weight * chances.high + (1 - weight) * chances.low))})
+            "n_known": np.concatenate(known), "train_tokens": np.full(len(run.rows), total, np.int64), "base_score": np.concatenate(base), "score": np.concatenate(full)})
 
     return together(runs, answers.select("run", "pair", "share", "trained")).applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
