@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from surveyweave.operators.assemble import KEY, Household
 from surveyweave.operators.impute import UnknownMethodError, impute, recovery_errors
-from surveyweave.operators.imputer import SurveyImputer, fit_imputer, imputation_log
+from surveyweave.operators.imputer import TABLES, SurveyImputer, fit_imputer, imputation_log
 from surveyweave.operators.profile import numeric_columns
 from surveyweave.plans import jobs
 from surveyweave.sources.household_table import NoSavedTableError, is_clean, read_household_table, save_household_table
@@ -30,6 +30,17 @@ def test_other_rows_change_nothing_that_was_learned(spark, households, tmp_path)
     assert filled.agg(F.max(F.greatest(*[F.col(c).isNull() for c in numeric_columns(filled, ("cons_quint",))]))).first()[0] is False
 
 
+def test_fitting_stores_what_was_learned_and_no_copy_of_the_rows(households, tmp_path):
+    fit_imputer(households, str(tmp_path / "imputer"))
+    assert sorted(p.name for p in (tmp_path / "imputer").iterdir()) == sorted(TABLES)
+
+
+def test_household_table_reads_the_cover_records_once(spark, data_root):
+    table = Household(SurveySource(spark, f"{data_root}/sf0.001")).full()
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "upload_ts" in line for line in plan.splitlines()) == 1
+
+
 def test_log_counts_the_filled_cells(households):
     audited = fit_imputer(households).transform(households, audit=True).checkpoint()
     columns = numeric_columns(households, ("wave", "cons_quint"))
