@@ -94,3 +94,10 @@ def test_fold_metrics_equal_those_of_single_forests_without_loading_trees(spark,
     rows = {(r["fold"], r["part"]): r for r in modelling.multi_metric_cv(spark, "", 2, Growth(n_trees=8)).collect()}
     assert sorted(rows) == [(1, "test"), (1, "train"), (2, "test"), (2, "train")]
     assert [rows[1, "test"][c] for c in ("accuracy", "f1_w", "f1_macro")] == pytest.approx([expected[c] for c in ("accuracy", "f1_w", "f1_macro")])
+
+
+def test_split_keeps_rows_whose_key_comes_twice(spark):
+    rows = spark.range(40).select(F.concat(F.lit("h"), F.floor(F.col("id") / 2)).alias("household_id"), F.lit(1).alias("wave"), (F.col("id") % 4 > 1).cast("int").alias("cons_quint"), "id")
+    split = stratified_split(rows).collect()
+    assert sorted(r.id for r in split) == list(range(40))
+    assert {r.split for r in split} == {"train", "validation", "test"}
