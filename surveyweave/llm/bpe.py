@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .text import buffers
+from .text import buffers, tidy
 
 SLICE = 1 << 22
 CACHED_WORDS = 200_000
@@ -213,7 +213,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "ids"])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(tidy(run), T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -229,7 +229,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 texts = [model.decode(x.values.to_pylist()) if x.is_valid else "" for x in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
+    return encoded.mapInArrow(tidy(run), T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:

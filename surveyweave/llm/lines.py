@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from .language_model import distinct, packed, unpacked
 from .scratch import Scratch
-from .text import BASE, WINDOW, WordHasher, buffers, mix
+from .text import BASE, WINDOW, WordHasher, buffers, mix, tidy
 
 LEAST_WORDS = 20
 MARK = 10
@@ -22,6 +22,7 @@ FACTOR = np.uint64(0xD6E8FEB86659FD93)
 RUN = 8 << 20
 SHARE = 16 << 20
 LEAST = -(1 << 63)
+WINDOWS_ASKED = pa.schema({"run": pa.int64(), "share": pa.int32(), "high": pa.binary(), "low": pa.binary(), "ids": pa.binary(), "keys": pa.binary()})
 CUTS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
@@ -93,7 +94,7 @@ class Passages(WordHasher):
             text, mark, at, n = marks(counts, hashes)
             found.append((row + text, mark.view(np.uint64), words + (np.cumsum(counts) - counts)[text] + at, n))
             self.pieces.append((lo, hi, words, words + len(start)))
-            starts, ends, row, words = [*starts, lo + start], [*ends, lo + end], stop, words + len(start)
+            starts, ends, row, words = [*starts, (lo + start).astype(np.int32)], [*ends, (lo + end).astype(np.int32)], stop, words + len(start)
         self.start, self.end = np.concatenate(starts), np.concatenate(ends)
         self.text, mark, self.at, self.n = map(np.concatenate, zip(*found))
         self.marks, self.mark, self.places = distinct(mark)
@@ -110,16 +111,17 @@ class Passages(WordHasher):
                 digest = digest * FACTOR + spaced[j : j + len(digest)]
             yield mix(digest * FACTOR + part(start, end)[LEAST_WORDS - 1 :])
 
-    def compare(self, often: np.ndarray) -> None:
-        """Find equal windows in the run among those whose mark is ``often`` found.
+    def compare(self, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Find equal windows in the run among those whose mark is ``often`` found; return both hashes of each group of equal ones.
 
         ``window`` and ``owner`` are the first word and the text of each, by id and
-        key of the text; ``first`` is its first place in its text.  ``group`` numbers
-        equal windows, and ``best`` is the earliest of each group.
+        key of the text.  ``new`` tells where a group starts, and ``best`` is the
+        earliest window of each.
         """
         chosen = often[self.mark]
         at, n = self.at[chosen], self.n[chosen]
-        window, owner = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(self.text[chosen], n)
+        window, owner = np.repeat((at - np.cumsum(n) + n).astype(np.int32), n), np.repeat(self.text[chosen].astype(np.int32), n)
+        window += np.arange(len(window), dtype=np.int32)
         high, low = np.zeros(len(window), np.uint64), np.zeros(len(window), np.uint64)
         for lo, hi, first, last in self.pieces:
             here = slice(*np.searchsorted(window, (first, last)))
@@ -129,21 +131,25 @@ class Passages(WordHasher):
         ids, keys = (np.asarray(pc.fill_null(self.table.column(i), LEAST)).astype(np.int64) for i in (-2, -1))
         rank = np.empty(len(ids), np.int64)
         rank[np.lexsort((keys, ids))] = np.arange(len(ids))
-        order = np.argsort(rank[owner], kind="stable")
+        order = np.argsort(rank[owner], kind="stable").astype(np.int32)
         order = order[np.argsort(high[order], kind="stable")]
-        self.window, self.owner, high, low = window[order], owner[order], high[order], low[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
-        self.group, self.best = np.cumsum(new) - 1, np.flatnonzero(new)
-        new[1:] |= self.owner[1:] != self.owner[:-1]
-        self.first = self.window[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        self.ids, self.keys, self.high, self.low = ids, keys, high[self.best], low[self.best]
+        self.ids, self.keys, self.window, self.owner = ids, keys, window[order], owner[order]
+        del window, owner
+        high, low = high[order], low[order]
+        self.new = np.ones(len(order), bool)
+        self.new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+        self.best = np.flatnonzero(self.new).astype(np.int32)
+        return high[self.best], low[self.best]
 
     def cuts(self, own: np.ndarray) -> dict[int, list[dict]]:
         """Spans to cut for each text that has some; ``own`` tells for each group if no text outside the run has it earlier."""
-        winner = self.owner[self.best][self.group]
-        mine = own[self.group] & (self.ids[self.owner] == self.ids[winner]) & (self.keys[self.owner] == self.keys[winner])
-        again = np.bincount(self.owner[~mine | (self.first != self.window)], minlength=len(self.ids)) > 0
+        group, new = np.cumsum(self.new, dtype=np.int32) - 1, self.new.copy()
+        winner = self.owner[self.best][group]
+        mine = own[group] & (self.ids[self.owner] == self.ids[winner]) & (self.keys[self.owner] == self.keys[winner])
+        # the first place of each window in its text
+        new[1:] |= self.owner[1:] != self.owner[:-1]
+        first_place = self.window[np.flatnonzero(new)[np.cumsum(new, dtype=np.int32) - 1]]
+        again = np.bincount(self.owner[~mine | (first_place != self.window)], minlength=len(self.ids)) > 0
         rows = np.flatnonzero(again[self.owner])
         rows = rows[np.argsort(self.window[rows])]
         found, edges = {}, np.flatnonzero(np.diff(self.owner[rows])) + 1
@@ -151,7 +157,7 @@ class Passages(WordHasher):
             text = int(self.owner[part[0]])
             lo, hi = self.offsets[text], self.offsets[text + 1]
             word, stop = np.searchsorted(self.start, (lo, hi))
-            places, first = (self.window[part] - word).tolist(), (self.first[part] - word).tolist()
+            places, first = (self.window[part] - word).tolist(), (first_place[part] - word).tolist()
             windows = Windows(self.data[lo:hi].tobytes(), (self.start[word:stop] - lo).tolist(), (self.end[word:stop] - lo).tolist(), dict(zip(places, first)))
             spans = windows.cuts({i for i, ours in zip(first, mine[part].tolist()) if ours})
             if spans:
@@ -268,7 +274,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("cut_spans")
     text_at, schema = docs.columns.index("text"), T.StructType([*docs.schema.fields, T.StructField("cut_spans", CUTS)])
     named = docs.select("*", F.col("doc_id").cast("bigint").alias("repeated: id"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("repeated: key"))
-    runs = scratch.keep(named.mapInArrow(collect_rows, "size bigint, rows binary").withColumn("run", F.monotonically_increasing_id()), "runs")
+    runs = scratch.keep(named.mapInArrow(tidy(collect_rows), "size bigint, rows binary").withColumn("run", F.monotonically_increasing_id()), "runs")
     shares = (runs.agg(F.sum("size")).first()[0] or 0) // SHARE + 1
 
     def ask_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,14 +289,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     def ask_windows(left: pa.Table, right: pa.Table) -> pa.Table:
         found = Passages(left.column("rows")[0].as_py(), text_at)
-        found.compare(flags(right, False, len(found.marks)))
-        owner = found.owner[found.best]
-        # hashes don't shrink, so only ids are packed
-        columns = {"high": (found.high, np.ndarray.tobytes), "low": (found.low, np.ndarray.tobytes), "ids": (found.ids[owner], packed), "keys": (found.keys[owner], np.ndarray.tobytes)}
-        parts = [(i, s) for i, s in enumerate(shares_of(found.high, shares)) if s.start < s.stop]
-        return pa.table({
-            "run": pa.array([left.column("run")[0].as_py()] * len(parts), pa.int64()), "share": pa.array([i for i, _ in parts], pa.int32()),
-            **{name: pa.array([written(values[s]) for _, s in parts], pa.binary()) for name, (values, written) in columns.items()}})
+        high, low = found.compare(flags(right, False, len(found.marks)))
+        run, ids, keys, owner = left.column("run")[0].as_py(), found.ids, found.keys, found.owner[found.best]
+        del found
+        # hashes don't shrink, so only ids are packed; a batch for each share keeps what travels at once small
+        return pa.Table.from_batches([pa.RecordBatch.from_pylist([{
+            "run": run, "share": i, "high": high[s].tobytes(), "low": low[s].tobytes(), "ids": packed(ids[owner[s]]), "keys": keys[owner[s]].tobytes()}], WINDOWS_ASKED)
+            for i, s in enumerate(shares_of(high, shares)) if s.start < s.stop], WINDOWS_ASKED)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         found = Passages(left.column("rows")[0].as_py(), text_at)
@@ -309,7 +314,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     bits = "run bigint, windows boolean, share int, n int, bits binary"
     together = lambda answers: runs.select("run", "rows").groupBy("run").cogroup(answers.groupBy("run"))
-    asked = runs.select("run", "rows").mapInArrow(ask_marks, "run bigint, share int, marks binary, several binary")
+    asked = runs.select("run", "rows").mapInArrow(tidy(ask_marks), "run bigint, share int, marks binary, several binary")
     often = scratch.keep(asked.groupBy("share").applyInArrow(often_marked, bits), "marks")
     asked = together(often).applyInArrow(ask_windows, "run bigint, share int, high binary, low binary, ids binary, keys binary")
     first = scratch.keep(asked.groupBy("share").applyInArrow(earliest, bits), "windows")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .scratch import Scratch
-from .text import WordHasher, mix, shingles
+from .text import WordHasher, mix, shingles, tidy
 
 BANDS, ROWS = 32, 4
 SIGNATURE_MARGIN = 0.2
@@ -85,7 +85,7 @@ def whole_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, words: int
     """Shingle set of each of ``nodes`` (node, members); a node comes again for every row that repeats its id and text."""
     wanted = scratch.keep(nodes.distinct().join(classes, "node").select("node", "digest", "doc_id"), f"{name}-wanted")
     texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.mapInArrow(shingle_sets(words), "digest binary, members array<bigint>")
+    sets = texts.mapInArrow(tidy(shingle_sets(words)), "digest binary, members array<bigint>")
     return sets.join(wanted.select("digest", "node"), "digest").select("node", "members")
 
 
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sketches = scratch.keep(docs.mapInArrow(sketcher(words), SKETCH), "sketches")
+    sketches = scratch.keep(docs.mapInArrow(tidy(sketcher(words)), SKETCH), "sketches")
     classes = (
         sketches.where("digest IS NOT NULL").groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .text import WordHasher, buffers
+from .text import WordHasher, buffers, tidy
 
 WORDS = 1 << 16
 FACTORS = 8
@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -
 
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = rows.select("doc_id", "text", F.length("text").cast("double").alias("chars"), "quality")
-    rows = rows.mapInArrow(pack, "doc_id bigint, quality double, number binary, value binary")
+    rows = rows.mapInArrow(tidy(pack), "doc_id bigint, quality double, number binary, value binary")
     rows = rows.groupBy("doc_id", "quality").agg(F.min(F.struct("number", "value")).alias("found")).select("doc_id", "quality", "found.*")
     rows = sorted(rows.collect(), key=lambda r: r.doc_id)
     found = [(np.frombuffer(r.number, np.int32), np.frombuffer(r.value, np.float32).astype(float)) for r in rows]
@@ -146,4 +146,4 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "sco
             score = 1 / (1 + np.exp(-np.clip(np.concatenate(odds), -500, 500))) if odds else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+    return docs.mapInArrow(tidy(run), T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))

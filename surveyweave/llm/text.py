@@ -6,7 +6,7 @@ Each gets a 64-bit hash; no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,16 @@ WINDOW = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Let an Arrow function give back the memory of its batches at its end; Python workers live on and would keep it."""
+
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Bijective 64-bit finaliser that spreads every input bit over the whole word."""
     x = x ^ (x >> np.uint64(31))
